@@ -160,11 +160,10 @@ def curated_schema() -> T.StructType:
 
 LAYER_SCHEMAS = {"raw": raw_schema, "staged": staged_schema, "curated": curated_schema}
 
-# One listing object as the search source sends it (field names are
-# case-sensitive).  Measures the source declares as integers arrive with
+# One listing object as the search source sends it, as a DDL schema (field
+# names are case-sensitive).  Measures the source declares as integers arrive with
 # fractions, so they are doubles.
-LISTING_JSON_SCHEMA = T.StructType.fromDDL(
-    ", ".join(
+LISTING_JSON_SCHEMA = ", ".join(
         [
             "zpid bigint",
             "isShowcaseListing boolean",
@@ -211,14 +210,11 @@ LISTING_JSON_SCHEMA = T.StructType.fromDDL(
             " array<struct<open_house_start: bigint, open_house_end: bigint>>>",
             "brokerName string",
         ]
-    )
 )
 
 # The page envelope.  Listing elements are kept as JSON text at this level so
 # one malformed element cannot void its whole page.
 PAGE_COUNTERS = ["resultsPerPage", "totalPages", "totalResultCount", "currentPage"]
-ENVELOPE_JSON_SCHEMA = T.StructType.fromDDL(
-    "props array<string>, " + ", ".join(f"{c} bigint" for c in PAGE_COUNTERS)
-)
+ENVELOPE_JSON_SCHEMA = "props array<string>, " + ", ".join(f"{c} bigint" for c in PAGE_COUNTERS)
 
 CATALOG_COLUMNS = ["layer", "table_name", "partition_value"]

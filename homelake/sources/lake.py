@@ -32,11 +32,25 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
+def rebalance_by_day(df: DataFrame, n_days: int | None = None) -> DataFrame:
+    """Distribute rows by day before a partitioned write.
+
+    Without it every task writes a file into every day it touches (tasks x
+    days small files).  The rebalance sends each day to one task, and adaptive
+    execution splits a day larger than the advisory partition size over
+    several tasks, so a heavy day is not written by one task alone.
+    """
+    if n_days:
+        parallel = df.sparkSession.sparkContext.defaultParallelism
+        return df.hint("rebalance", max(1, min(n_days, 8 * parallel)), PARTITION_COLUMN)
+    return df.hint("rebalance", PARTITION_COLUMN)
+
+
+def overwrite_partitions(df: DataFrame, path: str, n_days: int | None = None) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``as_of_date``, replacing
     only the day partitions present in ``df`` and keeping all others."""
     (
-        df.write.mode("overwrite")
+        rebalance_by_day(df, n_days).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(PARTITION_COLUMN)
@@ -195,7 +209,7 @@ class Lake:
         anything is written.
         """
         self.check_schema(layer, df.schema)
-        overwrite_partitions(df, self.path(layer))
+        overwrite_partitions(df, self.path(layer), len(days) if days is not None else None)
         if days is None:
             days = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
         days = _days_literal(days)
