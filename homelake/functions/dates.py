@@ -45,14 +45,16 @@ def partition_key(day) -> Column:
     return F.date_format(_col(day), "yyyy-MM-dd")
 
 
-def listing_date(snapshot_day="as_of_date", days_on_market="daysonzillow") -> Column:
+def listing_date(snapshot_day="as_of_date", days_on_market="daysonzillow", anchor=None) -> Column:
     """First day on the market: the snapshot day minus the reported age.
 
     Anchored on the snapshot day rather than on the clock, so a late run gives
-    the same answer as an on-time one.  NULL age gives NULL; a negative age
-    gives a day after the snapshot.
+    the same answer as an on-time one.  ``anchor`` (for example
+    ``F.current_date()``) counts back from another day instead.  NULL age
+    gives NULL; a negative age gives a day after the anchor.
     """
-    return F.date_sub(_col(snapshot_day), _col(days_on_market).cast("int"))
+    base = _col(snapshot_day) if anchor is None else _col(anchor)
+    return F.date_sub(base, _col(days_on_market).cast("int"))
 
 
 def days_on_market(day="as_of_date", listed="listing_date") -> Column:

@@ -20,13 +20,22 @@ FAILURE_DETAIL_TYPE = "Step Functions Execution Status Change"
 FAILURE_STATUSES = ("FAILED", "TIMED_OUT", "ABORTED")
 
 
-def search_scope(rows: DataFrame, box: dict | None = None, lat="latitude", lon="longitude") -> DataFrame:
-    """Rows inside the bounding box (bounds included).  Missing coordinates
-    are outside.  Plain comparisons, so Parquet scans push them down."""
+def search_scope(
+    rows: DataFrame,
+    box: dict | None = None,
+    lat: str = "latitude",
+    lon: str = "longitude",
+    area_column: str | None = None,
+    areas: list | None = None,
+) -> DataFrame:
+    """Rows inside the bounding box (bounds included), optionally also in one
+    of ``areas`` of ``area_column``.  Missing coordinates are outside.  Plain
+    comparisons, so Parquet scans push them down."""
     b = box or SEARCH_BOX
-    return rows.where(
-        F.col(lat).between(b["south"], b["north"]) & F.col(lon).between(b["west"], b["east"])
-    )
+    cond = F.col(lat).between(b["south"], b["north"]) & F.col(lon).between(b["west"], b["east"])
+    if area_column and areas is not None:
+        cond = cond & F.col(area_column).isin(list(areas))
+    return rows.where(cond)
 
 
 def failure_events(

@@ -47,11 +47,17 @@ def earliest_listing_date(
     )
 
 
-def date_spine(earliest: DataFrame) -> DataFrame:
+def date_spine(earliest: DataFrame, first_day=None) -> DataFrame:
     """``(snapshot_date, as_of_date)``: every day from a snapshot's earliest
     listing date to the snapshot itself, both included.  A snapshot whose
-    earliest listing date is NULL or after the snapshot covers no day."""
+    earliest listing date is NULL or after the snapshot covers no day.
+
+    ``first_day`` (a date) optionally bounds the history: one listing with a
+    very old listing date would otherwise add a row for every day since.
+    """
     lo, s = F.col("earliest_listing_date"), F.col("snapshot_date")
+    if first_day is not None:
+        lo = F.greatest(lo, F.lit(first_day).cast("date"))
     return earliest.where(lo <= s).select(
         "snapshot_date", F.explode(F.sequence(lo, s)).alias("as_of_date")
     )
@@ -85,15 +91,14 @@ def owned_day_ranges(ownership: DataFrame, exclude_days: DataFrame | None = None
 def _bounded_ranges(ranges: DataFrame) -> tuple[DataFrame, bool]:
     """Materialise ``ranges`` as a local relation when its size is within bound.
 
-    Returns the table and whether it may be broadcast.  The count is one small
-    aggregate; within the bound the rows are brought to the driver once so the
-    plan sees their exact size and the range computation is not repeated.
+    Returns the table and whether it may be broadcast.  At most one row more
+    than the bound is fetched; within the bound the rows become a local
+    relation, so the plan sees their exact size and the range computation is
+    not repeated.
     """
-    n = ranges.count()
-    if n <= MAX_BROADCAST_RANGES:
-        spark = ranges.sparkSession
-        local = spark.createDataFrame(ranges.collect(), schema=ranges.schema)
-        return local, True
+    rows = ranges.limit(MAX_BROADCAST_RANGES + 1).collect()
+    if len(rows) <= MAX_BROADCAST_RANGES:
+        return ranges.sparkSession.createDataFrame(rows, schema=ranges.schema), True
     return ranges, False
 
 

@@ -70,22 +70,24 @@ def plan_staging(
     raw: DataFrame,
     exclude_days: DataFrame | None = None,
     extra: tuple[str, ...] = (),
+    first_day: dt.date | None = None,
 ) -> StagingPlan:
     """Stage every snapshot in ``raw``: one row per distinct listing row and
     owned day on or after its listing date, ``as_of_date`` set to that day.
 
     ``exclude_days`` (one ``as_of_date`` column) are days already staged; they
     are removed from the small ownership table before any row is expanded.
+    ``first_day`` optionally bounds the staged history from below.
     """
     ranges = owned_day_ranges(
-        snapshot_day_ownership(date_spine(snapshot_earliest(raw))), exclude_days
+        snapshot_day_ownership(date_spine(snapshot_earliest(raw), first_day)), exclude_days
     )
     spark = raw.sparkSession
     # The ranges are at most one row per calendar day.  Within the broadcast
     # bound they are brought local once, so the day list is known and the plan
     # sees their exact size; beyond it they stay distributed.
-    if ranges.count() <= MAX_BROADCAST_RANGES:
-        local_rows = ranges.collect()
+    local_rows = ranges.limit(MAX_BROADCAST_RANGES + 1).collect()
+    if len(local_rows) <= MAX_BROADCAST_RANGES:
         ranges = spark.createDataFrame(local_rows, schema=ranges.schema)
         days = _expand_days(local_rows)
     else:

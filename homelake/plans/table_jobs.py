@@ -324,7 +324,7 @@ def staged_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     register it, and return the stored rows."""
     lake = new_lake(spark)
     plan = plan_staging(_raw(spark, tables_dir))
-    lake.overwrite("staged", plan.rows, plan.days)
+    lake.replace("staged", plan.rows, plan.days)
     return lake.read("staged")
 
 
@@ -334,7 +334,7 @@ def curated_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = new_lake(spark)
     plan = plan_staging(_raw(spark, tables_dir))
     metrics = market_metrics(plan.rows)
-    lake.overwrite("curated", metrics, plan.days)
+    lake.replace("curated", metrics, plan.days)
     return lake.read("curated").select(*[c for c, _ in CURATED_COLUMNS])
 
 

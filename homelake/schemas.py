@@ -163,54 +163,54 @@ LAYER_SCHEMAS = {"raw": raw_schema, "staged": staged_schema, "curated": curated_
 # One listing object as the search source sends it, as a DDL schema (field
 # names are case-sensitive).  Measures the source declares as integers arrive with
 # fractions, so they are doubles.
-LISTING_JSON_SCHEMA = ", ".join(
-        [
-            "zpid bigint",
-            "isShowcaseListing boolean",
-            "longitude double",
-            "timeOnZillow bigint",
-            "daysOnZillow bigint",
-            "streetAddress string",
-            "taxAssessedValue bigint",
-            "isUnmappable boolean",
-            "priceForHDP bigint",
-            "bathrooms double",
-            "state string",
-            "isFeatured boolean",
-            "isPremierBuilder boolean",
-            "isPreforeclosureAuction boolean",
-            "lotAreaValue double",
-            "lotAreaUnit string",
-            "isNonOwnerOccupied boolean",
-            "homeStatus string",
-            "latitude double",
-            "zipcode string",
-            "bedrooms bigint",
-            "homeStatusForHDP string",
-            "homeType string",
-            "isZillowOwned boolean",
-            "shouldHighlight boolean",
-            "price bigint",
-            "openHouse string",
-            "city string",
-            "country string",
-            "currency string",
-            "livingArea double",
-            "listing_sub_type struct<is_FSBA: boolean, is_openHouse: boolean,"
-            " is_forAuction: boolean, is_bankOwned: boolean, is_newHome: boolean>",
-            "isRentalWithBasePrice boolean",
-            "priceChange bigint",
-            "datePriceChanged bigint",
-            "priceReduction string",
-            "newConstructionType string",
-            "unit string",
-            "zestimate bigint",
-            "rentZestimate bigint",
-            "open_house_info struct<open_house_showing:"
-            " array<struct<open_house_start: bigint, open_house_end: bigint>>>",
-            "brokerName string",
-        ]
-)
+LISTING_FIELDS = [
+    "zpid bigint",
+    "isShowcaseListing boolean",
+    "longitude double",
+    "timeOnZillow bigint",
+    "daysOnZillow bigint",
+    "streetAddress string",
+    "taxAssessedValue bigint",
+    "isUnmappable boolean",
+    "priceForHDP bigint",
+    "bathrooms double",
+    "state string",
+    "isFeatured boolean",
+    "isPremierBuilder boolean",
+    "isPreforeclosureAuction boolean",
+    "lotAreaValue double",
+    "lotAreaUnit string",
+    "isNonOwnerOccupied boolean",
+    "homeStatus string",
+    "latitude double",
+    "zipcode string",
+    "bedrooms bigint",
+    "homeStatusForHDP string",
+    "homeType string",
+    "isZillowOwned boolean",
+    "shouldHighlight boolean",
+    "price bigint",
+    "openHouse string",
+    "city string",
+    "country string",
+    "currency string",
+    "livingArea double",
+    "listing_sub_type struct<is_FSBA: boolean, is_openHouse: boolean,"
+    " is_forAuction: boolean, is_bankOwned: boolean, is_newHome: boolean>",
+    "isRentalWithBasePrice boolean",
+    "priceChange bigint",
+    "datePriceChanged bigint",
+    "priceReduction string",
+    "newConstructionType string",
+    "unit string",
+    "zestimate bigint",
+    "rentZestimate bigint",
+    "open_house_info struct<open_house_showing:"
+    " array<struct<open_house_start: bigint, open_house_end: bigint>>>",
+    "brokerName string",
+]
+LISTING_JSON_SCHEMA = ", ".join(LISTING_FIELDS)
+LISTING_FIELD_NAMES = frozenset(field.split(" ", 1)[0] for field in LISTING_FIELDS)
 
 # The page envelope.  Listing elements are kept as JSON text at this level so
 # one malformed element cannot void its whole page.

@@ -26,13 +26,26 @@ def build_session(app_name: str = "homelake", master: str | None = None, **conf)
         builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    _size_listing(spark, conf)
+    return spark
+
+
+def _size_listing(spark: SparkSession, conf: dict) -> None:
+    # Listing a day-partitioned table runs one task per partition folder, up
+    # to this many tasks; thousands of one-folder tasks cost more than the
+    # listing itself, so size it to the cores available.
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if key not in conf:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(key, str(min(10000, 4 * cores)))
 
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    _size_listing(spark, {})
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -46,12 +46,18 @@ def rebalance_by_day(df: DataFrame, n_days: int | None = None) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN)
 
 
-def overwrite_partitions(df: DataFrame, path: str, n_days: int | None = None) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, n_days: int | None = None, whole_table: bool = False
+) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``as_of_date``, replacing
-    only the day partitions present in ``df`` and keeping all others."""
+    only the day partitions present in ``df`` and keeping all others.
+
+    ``whole_table`` replaces the table's folder instead (a rebuild), which
+    skips the per-partition staging and renames of a dynamic overwrite.
+    """
     (
         rebalance_by_day(df, n_days).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .option("compression", "snappy")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
@@ -130,7 +136,9 @@ class Lake:
     # -- registration ------------------------------------------------------
     def _ensure_table(self, layer: str, schema: T.StructType) -> None:
         ns = self.namespaces[layer]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(ns)}")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quote(ns)} LOCATION '{self.root}/_namespaces/{ns}'"
+        )
         if self.exists(layer):
             location = self._location(layer)
             if location is not None and location.rstrip("/") != self._qualified_path(layer):
@@ -216,6 +224,23 @@ class Lake:
         self.register(layer, df.schema, days)
         return days
 
+    def replace(self, layer: str, df: DataFrame, days: Iterable[dt.date]) -> list[dt.date]:
+        """Rebuild a layer: its folder holds exactly ``df`` afterwards and the
+        catalog lists exactly ``days`` (the days ``df`` holds)."""
+        self.check_schema(layer, df.schema)
+        days = _days_literal(days)
+        old = set(self.days(layer))
+        overwrite_partitions(df, self.path(layer), len(days), whole_table=True)
+        gone = sorted(old - set(days))
+        for i in range(0, len(gone), _ADD_PARTITION_BATCH):
+            specs = ", ".join(
+                f"PARTITION ({PARTITION_COLUMN}='{d.isoformat()}')"
+                for d in gone[i : i + _ADD_PARTITION_BATCH]
+            )
+            self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {specs}")
+        self.register(layer, df.schema, days)
+        return days
+
     def write_new_days(
         self, layer: str, df: DataFrame, days: Iterable[dt.date] | None = None
     ) -> list[dt.date]:

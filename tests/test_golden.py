@@ -88,3 +88,22 @@ def test_unit_aware_lot_size(raw):
     }
     assert got[(D(2024, 1, 8), "Alder")] == 1.0
     assert got[(D(2024, 1, 7), "Alder")] == 0.5
+
+
+def test_history_lower_bound(raw):
+    plan = plan_staging(raw, first_day=D(2024, 1, 8))
+    assert plan.days == [D(2024, 1, 8), D(2024, 1, 9), D(2024, 1, 10)]
+    assert plan.rows.count() == 8
+
+
+def test_listing_date_anchor(spark):
+    from pyspark.sql import functions as F
+
+    from homelake.functions.dates import listing_date
+
+    df = spark.createDataFrame([(D(2024, 1, 8), 2, D(2024, 1, 20))], "s date, age bigint, run date")
+    row = df.select(
+        listing_date("s", "age").alias("by_snapshot"),
+        listing_date("s", "age", anchor=F.col("run")).alias("by_run"),
+    ).first()
+    assert (row.by_snapshot, row.by_run) == (D(2024, 1, 6), D(2024, 1, 18))

@@ -86,3 +86,11 @@ def test_catch_up_equals_week_by_week(spark, raw):
         union = union.unionByName(p)
     assert all_at_once.exceptAll(union).count() == 0
     assert union.exceptAll(all_at_once).count() == 0
+
+
+def test_replace_rebuilds_the_whole_layer(spark, raw):
+    lake = new_lake(spark)
+    lake.overwrite("raw", days(raw, D(2025, 1, 6), D(2025, 1, 13)))
+    lake.replace("raw", days(raw, D(2025, 1, 20)), [D(2025, 1, 20)])
+    assert lake.days("raw") == [D(2025, 1, 20)]
+    assert lake.read("raw").count() == days(raw, D(2025, 1, 20)).count()

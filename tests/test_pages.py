@@ -89,3 +89,15 @@ def test_flatten_keeps_lists(spark):
     flat = sanitize_names(flatten_structs(df))
     assert flat.columns == ["s_x", "s_y_z", "l"]
     assert flat.first().l == [1, 2]
+
+
+def test_unknown_fields_become_columns(spark):
+    # A made-up listing with a field the declared layout does not have.
+    body = envelope(1, 1, [dict(LISTING, zpid=9, virtualTourUrl="https://example.invalid/t/9")])
+    landed = spark.createDataFrame([fetch(10, 1, 0, 200, body)], SCHEMA)
+    read = P.read_pages(P.validate_pages(landed))
+    plain = P.raw_rows(read)
+    assert "virtualtoururl" not in plain.columns
+    wide = P.raw_rows(read, keep_unknown_fields=True)
+    assert wide.columns[-2:] == ["virtualtoururl", "as_of_date"]
+    assert wide.first().virtualtoururl == "https://example.invalid/t/9"
