@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from homelake.functions.dates import days_on_market
 from homelake.functions.measures import lot_acres, lot_acres_by_unit, price_per_sqft
 from homelake.schemas import METRIC_KEYS
+from homelake.session import shared_dir
 
 DEFAULT_ACCURACY = 10_000
 EXACT_ACCURACY = 100_000
@@ -106,6 +107,10 @@ def lower_medians(
             f"_hi_{name}", F.col(f"_br_{name}")[1]
         ).drop(f"_br_{name}")
 
+    # One row per group, used twice (size check and join): materialise it in
+    # the shared checkpoint folder so the first pass is not repeated.
+    shared_dir(inputs.sparkSession)
+    stats = stats.checkpoint(eager=True)
     n_groups = stats.count()
     joined = _null_safe_join(inputs, stats, keys, broadcast=n_groups <= MAX_BROADCAST_GROUPS)
 

@@ -270,9 +270,10 @@ def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    validated = page_source.validate_pages(_pages(spark, tables_dir))
+    pages = _pages(spark, tables_dir)
+    validated = page_source.validate_pages(pages)
     page_source.require_complete(validated)
-    return page_source.read_pages(validated)
+    return page_source.read_pages(validated, pages)
 
 
 def page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ executor tasks, each pausing between its own requests so the service's rate
 limit holds.  ``max_partitions`` caps how many ranges (so how many concurrent
 requesters) there are.
 
+Every read of this source calls the service again, so land its output
+(write it to the landing table) once and validate and ingest from there.
+
 The transport is pluggable: ``file`` reads recorded responses from
 ``{root}/{search_id}/{page_num}.json`` (tests, replays), ``http`` calls the
 service with the key taken from an environment variable.  Failed requests

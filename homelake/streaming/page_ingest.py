@@ -43,14 +43,14 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         F.col("snapshot_date").isin(days)
     )
     validated = page_source.validate_pages(landed)
-    page_source.quarantine(validated).write.mode("overwrite").option(
+    page_source.quarantine(validated, landed).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("snapshot_date").parquet(quarantine_path(lake))
     incomplete = {d for d, _ in page_source.incomplete_searches(validated)}
     ready = [d for d in days if d not in incomplete]
     if not ready:
         return
-    read = page_source.read_pages(validated).where(F.col("snapshot_date").isin(ready))
+    read = page_source.read_pages(validated, landed).where(F.col("snapshot_date").isin(ready))
     lake.overwrite("raw", page_source.raw_rows(read), ready)
 
 

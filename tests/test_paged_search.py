@@ -34,12 +34,15 @@ def test_reads_every_page_once(spark, tmp_path):
         .option("min_interval_seconds", "0")
         .load()
     )
+    landing = str(tmp_path / "landing")
+    landed.write.parquet(landing)
+    landed = spark.read.parquet(landing)
     rows = landed.collect()
     assert sorted((r.search_id, r.page_num) for r in rows) == [(1, p) for p in range(1, 6)] + [(2, 1)]
     assert len({r.fetch_id for r in rows}) == len(rows)
     validated = P.validate_pages(landed)
     P.require_complete(validated)
-    raw = P.raw_rows(P.read_pages(validated))
+    raw = P.raw_rows(P.read_pages(validated, landed))
     assert raw.count() == 12
 
 
@@ -56,6 +59,8 @@ def test_missing_page_is_a_gap(spark, tmp_path):
         .option("retries", "0")
         .load()
     )
+    landed.write.parquet(str(tmp_path / "landing"))
+    landed = spark.read.parquet(str(tmp_path / "landing"))
     validated = P.validate_pages(landed)
     assert {r.verdict for r in validated.collect() if r.page_num == 2} == {"bad_status"}
     assert P.incomplete_searches(validated)

@@ -70,7 +70,7 @@ def test_complete_search_reads_each_page_once(landed):
     pages = P.paged_source(complete).collect()
     assert sorted((r.page_num, r.fetch_id) for r in pages) == [(1, 5), (2, 4)]
     validated = P.validate_pages(complete)
-    rows = P.raw_rows(P.read_pages(validated)).collect()
+    rows = P.raw_rows(P.read_pages(validated, complete)).collect()
     assert sorted(r.zpid for r in rows) == [1, 2, 3]
     one = [r for r in rows if r.zpid == 1][0]
     assert one.livingarea == 1000.5 and one.listing_sub_type_is_fsba is True
@@ -95,7 +95,7 @@ def test_unknown_fields_become_columns(spark):
     # A made-up listing with a field the declared layout does not have.
     body = envelope(1, 1, [dict(LISTING, zpid=9, virtualTourUrl="https://example.invalid/t/9")])
     landed = spark.createDataFrame([fetch(10, 1, 0, 200, body)], SCHEMA)
-    read = P.read_pages(P.validate_pages(landed))
+    read = P.read_pages(P.validate_pages(landed), landed)
     plain = P.raw_rows(read)
     assert "virtualtoururl" not in plain.columns
     wide = P.raw_rows(read, keep_unknown_fields=True)
