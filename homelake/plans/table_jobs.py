@@ -143,6 +143,13 @@ def raw_lot_acres(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking-price moves of each listing between consecutive snapshots."""
+    from homelake.operators.history import price_changes
+
+    return price_changes(_raw(spark, tables_dir))
+
+
 # -- metrics ------------------------------------------------------------------
 
 
