@@ -8,6 +8,8 @@ jobs that write say so and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,17 @@ from homelake.operators.conform import conform_columns, distinct_rows
 from homelake.operators.dashboard import slice_rows
 from homelake.operators.filters import failure_events as select_failures
 from homelake.operators.filters import search_scope as within_search_box
+from homelake.operators.history import price_changes
 from homelake.operators.ingest import stamp_snapshot, union_pages
 from homelake.operators.metrics import market_metrics, single_metric
 from homelake.operators.progress import days_of, partition_filter
 from homelake.operators.progress import pending_partitions as pending_from_listing
 from homelake.operators.timeline import (
     date_spine as spine_of,
-    earliest_listing_date as earliest_of,
     expand_daily as expand_each_snapshot,
     snapshot_day_ownership as ownership_of,
 )
+from homelake.plans.layers import raw_layer
 from homelake.plans.staging import (
     distinct_listings,
     plan_pending_staging,
@@ -34,9 +37,9 @@ from homelake.plans.staging import (
     snapshot_earliest,
     staged_rows,
 )
-from homelake.schemas import CATALOG_COLUMNS, CURATED_COLUMNS, PARTITION_COLUMN
+from homelake.schemas import CATALOG_COLUMNS, CURATED_COLUMNS, PARTITION_COLUMN, RAW_COLUMNS
 from homelake.sources import pages as page_source
-from homelake.sources.lake import Lake, list_partitions as listing_rows, listing_days
+from homelake.sources.lake import Lake, list_partitions as listing_rows, listing_days, sql_scan
 from homelake.sources.tables import read_table
 from homelake.session import new_work_path
 
@@ -145,8 +148,6 @@ def raw_lot_acres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Asking-price moves of each listing between consecutive snapshots."""
-    from homelake.operators.history import price_changes
-
     return price_changes(_raw(spark, tables_dir))
 
 
@@ -299,8 +300,6 @@ def stamped_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sanitized_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened listing objects under sanitised names, in raw column order."""
-    from homelake.schemas import RAW_COLUMNS
-
     flat = page_source.flattened_listings(page_source.unnest_pages(_read_pages(spark, tables_dir)))
     return flat.select(*[n for n, _ in RAW_COLUMNS if n != PARTITION_COLUMN])
 
@@ -360,8 +359,6 @@ def staged_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed pages into the raw layer of a new lake, quarantining
     unusable fetches; returns the raw rows written."""
-    from homelake.plans.layers import raw_layer
-
     lake = new_lake(spark)
     return raw_layer(lake, _pages(spark, tables_dir), quarantine_path=f"{lake.root}/quarantine/pages")
 
@@ -378,12 +375,9 @@ def layer_sql_scan(spark: SparkSession, tables_dir: str, sql: str = SNAPSHOT_SIZ
     """Register the exported raw table as ``listings`` in a fresh namespace
     and run ``sql`` against that namespace (by default: rows, listings and
     cities per snapshot)."""
-    import uuid
-
-    from homelake.sources.lake import sql_scan
-
     namespace = f"raw_{uuid.uuid4().hex[:8]}"
     path = f"{tables_dir.rstrip('/')}/raw_listings.parquet"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    location = new_work_path(spark, "namespace")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     spark.sql(f"CREATE TABLE `{namespace}`.`listings` USING parquet LOCATION '{path}'")
     return sql_scan(spark, sql, namespace)
