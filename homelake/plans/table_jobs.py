@@ -266,8 +266,17 @@ def pending_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict for every landed page fetch."""
-    return page_source.page_validation(_pages(spark, tables_dir))
+    """A verdict for every landed page fetch; unusable fetches are written to
+    a quarantine folder (Parquet by snapshot day) under the shared folder."""
+    pages = _pages(spark, tables_dir)
+    validated = page_source.validate_pages(pages)
+    (
+        page_source.quarantine(validated, pages)
+        .write.mode("overwrite")
+        .partitionBy("snapshot_date")
+        .parquet(new_work_path(spark, "quarantine"))
+    )
+    return page_source.page_validation(pages)
 
 
 def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
