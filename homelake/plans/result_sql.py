@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL statements (DuckDB dialect) stating what several jobs return.
 
 The ``sql/`` folder beside this module holds one statement per job, named for
 what it computes, over the exported tables registered as views under their

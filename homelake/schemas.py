@@ -1,6 +1,6 @@
 """Table layouts of the three layers and of the landed search pages.
 
-The column names and their order are part of the stored tables' contract with
+The column names and their order are what the stored tables promise to
 downstream readers (the dashboard and ad-hoc SQL), so they are stated here once
 and every operator refers to them by name.
 """
