@@ -170,20 +170,30 @@ def market_metrics_unit_aware(spark: SparkSession, tables_dir: str) -> DataFrame
     return market_metrics(plan.rows, exact=True, lot_by_unit=True)
 
 
-def _metric(name: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return single_metric(staged_history(spark, tables_dir), name)
+def listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per day, city and ZIP code (``total_listings``)."""
+    return single_metric(staged_history(spark, tables_dir), "total_listings")
 
-    job.__name__ = name
-    job.__doc__ = f"Keys plus ``{name}`` per day, city and ZIP code."
-    return job
 
+def median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lower median price per day, city and ZIP code."""
+    return single_metric(staged_history(spark, tables_dir), "median_listing_price")
 
-listing_counts = _metric("total_listings")
-median_price = _metric("median_listing_price")
-median_age = _metric("median_days_on_market")
-median_price_per_sqft = _metric("median_price_per_square_ft")
-median_lot_acres = _metric("avg_lot_size")
+
+def median_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lower median days on market per day, city and ZIP code."""
+    return single_metric(staged_history(spark, tables_dir), "median_days_on_market")
+
+
+def median_price_per_sqft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lower median price per square foot per day, city and ZIP code."""
+    return single_metric(staged_history(spark, tables_dir), "median_price_per_square_ft")
+
+
+def median_lot_acres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lower median lot size in acres per day, city and ZIP code
+    (``avg_lot_size``, its historical name)."""
+    return single_metric(staged_history(spark, tables_dir), "avg_lot_size")
 
 
 # -- filters and dashboard ------------------------------------------------------
