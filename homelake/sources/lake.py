@@ -64,12 +64,18 @@ def overwrite_partitions(
     )
 
 
-def missing_days(df: DataFrame, existing_days: DataFrame) -> DataFrame:
+MAX_BROADCAST_DAYS = 1_000_000
+"""Largest day list joined by broadcast (a daily table gains 3,650 per decade)."""
+
+
+def missing_days(df: DataFrame, existing_days: DataFrame, n_days: int | None = None) -> DataFrame:
     """Rows of ``df`` whose day is not in ``existing_days`` (one ``as_of_date``
-    column).  The day list of a daily table is bounded by the calendar, a few
-    thousand rows per decade, so it is broadcast."""
-    days = existing_days.select(F.col(PARTITION_COLUMN).cast("date").alias(PARTITION_COLUMN))
-    return df.join(F.broadcast(days.distinct()), PARTITION_COLUMN, "left_anti")
+    column).  The day list of a daily table is bounded by the calendar; when
+    its size ``n_days`` is known and within the bound it is broadcast."""
+    days = existing_days.select(F.col(PARTITION_COLUMN).cast("date").alias(PARTITION_COLUMN)).distinct()
+    if n_days is not None and n_days <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
+    return df.join(days, PARTITION_COLUMN, "left_anti")
 
 
 def _days_literal(days: Iterable[dt.date]) -> list[dt.date]:
@@ -255,7 +261,7 @@ class Lake:
             existing_df = self.spark.createDataFrame(
                 [(d,) for d in existing], f"{PARTITION_COLUMN} date"
             )
-            df = missing_days(df, existing_df)
+            df = missing_days(df, existing_df, len(existing))
         return self.overwrite(layer, df, days)
 
     def read_days(self, layer: str, days: Iterable[dt.date]) -> DataFrame:
