@@ -7,8 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from homelake.session import new_work_path
 
@@ -84,3 +86,77 @@ def flagged(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = len(filter_words).bit_length() - 1 + 6
     at = hashes >> np.uint64(64 - bits)
     return (filter_words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts`` in one array, and the end of each text's words.
+    Words are runs of anything but ASCII white space; null has none."""
+    lists = pa.compute.ascii_split_whitespace(pa.compute.fill_null(texts, ""))
+    words = lists.flatten()
+    ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+    real = pa.compute.not_equal(words, "")  # white space at either end of a text leaves an empty word
+    filled = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
+    return words.filter(real), filled[ends]
+
+
+def word_marks(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, computed once for each distinct one."""
+    coded = words.dictionary_encode()
+    own = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    return own[coded.indices.to_numpy(zero_copy_only=False)]
+
+
+_STEP = np.uint64(0x9E3779B97F4A7C15 | 5)
+_BACK = np.uint64(pow(int(_STEP), -1, 2**64))
+
+
+def window_marks(marks: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive values of ``marks``."""
+    if len(marks) < size:
+        return np.zeros(0, np.uint64)
+    up = np.full(len(marks), _STEP)
+    up[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(marks * np.cumprod(up), dtype=np.uint64)])
+    down = np.full(len(marks) - size + 1, _BACK)
+    down[0] = 1
+    return mix((sums[size:] - sums[:-size]) * np.cumprod(down))
+
+
+def columns_of(batches: Iterator[pa.RecordBatch], names: dict[str, str]) -> dict[str, np.ndarray]:
+    """Packed binary columns of all ``batches`` as one array each, by dtype."""
+    parts: dict[str, list[bytes]] = {name: [] for name in names}
+    for batch in batches:
+        for name in names:
+            parts[name] += batch.column(name).to_pylist()
+    return {name: np.frombuffer(b"".join(parts[name]), kind) for name, kind in names.items()}
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b): the smallest node
+    that its links reach.
+
+    Each round hangs nodes on their smallest neighbour and contracts the links
+    to those, which at least halves the nodes that still have links. All steps
+    are joins and aggregates; rounds grow with the logarithm of the longest
+    chain.
+    """
+    links = keep(edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    roots = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        both = links.select(F.explode(F.expr("array(struct(a as node, b as other), struct(b as node, a as other))")).alias("x"))
+        nearest = both.select("x.node", "x.other").groupBy("node").agg(F.min("other").alias("least"))
+        hung = keep(nearest.select("node", F.least("node", "least").alias("up")), "parents")
+        above = hung.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        jumped = keep(hung.join(above, "up").select("node", "top"), "grandparents")
+        roots = keep(
+            roots.join(jumped.withColumnRenamed("node", "component"), "component", "left")
+            .select("node", F.coalesce("top", "component").alias("component")),
+            "components",
+        )
+        links = keep(
+            links.join(jumped.select(F.col("node").alias("a"), F.col("top").alias("c")), "a")
+            .join(jumped.select(F.col("node").alias("b"), F.col("top").alias("d")), "b")
+            .filter("c <> d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct(),
+            "links",
+        )
+    return roots
