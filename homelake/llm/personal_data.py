@@ -116,7 +116,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     marks = {"_k1": F.xxhash64(F.col(id_col), F.col(text_col)), "_k2": F.xxhash64(F.col(text_col), F.lit(1), F.col(id_col))}
     source = docs.withColumns(marks)
-    found = source.select("_k1", "_k2", F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0)).alias("values")).filter(F.size("values") > 0)
+    found = source.select("_k1", "_k2", F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0)).alias("values"))
     entities = keep(found.select("_k1", "_k2", F.posexplode("values").alias("at", "value")).distinct(), "entity-places")
     named = entities.join(_surrogates(entities, key), "value")
     of_text = named.groupBy("_k1", "_k2").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("_new"))
