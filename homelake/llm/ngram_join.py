@@ -8,7 +8,7 @@ after the place where they met) and a suffix filter (counts by hash class bound
 the overlap) before their full sets are compared, once.
 
 Documents with equal sets are one class from the start. Under each n-gram all
-classes are first compared with one leader; only classes that are still in
+classes are first compared with a few leaders; only classes that are still in
 different components then meet each other, so that a large group of copies
 costs a number of pairs in proportion to its size.
 """
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from homelake.llm.common import columns_of, components, exchange_partitions, flag_filter, flagged, keep, mix, part_of, slices, split_words, window_marks, word_marks
 from homelake.sources.tables import read_table
@@ -32,6 +33,7 @@ COUNT_BITS = 20
 SEGMENTS = 64
 FILTER_BITS = 26
 SPREAD = 64
+LEADERS = 8
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -82,8 +84,6 @@ def _classes(texts: DataFrame, kind: str, size: int) -> DataFrame:
         none = pa.nulls(SEGMENTS)
         yield pa.RecordBatch.from_arrays([none.cast(id_type), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(range(SEGMENTS), pa.int32()), pa.array(parts)], schema=schema)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     id_type = to_arrow_type(texts.schema["id"].dataType)
     return keep(texts.mapInArrow(describe, f"id {kind}, cls long, n long, spread binary, segment int, counts binary"), "ngram-classes")
 
@@ -149,7 +149,7 @@ def _may_link(percent: int) -> Column:
     """Length and positional filter for x and y, which met at x.at and y.at."""
     overlap = F.expr(f"({percent} * (x.n + y.n) + {100 + percent} - 1) div {100 + percent}")
     long_enough = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-    # Before the first n-gram that both have, nothing is shared; later meetings only repeat the pair.
+    # Shared n-grams stand before the place of meeting in both, or from there on in both.
     return long_enough & (F.expr("least(x.n - x.at, y.n - y.at)") + F.expr("least(x.at, y.at)") >= overlap)
 
 
@@ -211,9 +211,11 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
     met = _shared_prefixes(texts, size, percent, _counts(described), parts)
     spreads = members.filter("cls IS NOT NULL").groupBy("cls").agg(F.any_value("spread").alias("spread"), F.any_value("n").alias("n"))
 
-    leaders = met.groupBy("gram").agg(F.min_by(F.struct("cls", "n", "at"), "cls").alias("y"))
-    led = met.alias("x").join(leaders, "gram").filter("y.cls < x.cls").filter(_may_link(percent))
-    first = keep(led.select(F.col("y.cls").alias("a"), F.col("x.cls").alias("b")).distinct(), "leader-pairs")
+    # Several leaders, each the lowest in an order of its own: who is too far from one is near another.
+    lowest = [F.min_by(F.struct("cls", "n", "at"), F.xxhash64("cls", F.lit(order))) for order in range(LEADERS)]
+    leaders = met.groupBy("gram").agg(F.array_distinct(F.array(*lowest)).alias("y")).select("gram", F.explode("y").alias("y"))
+    led = met.alias("x").join(leaders, "gram").filter("y.cls <> x.cls").filter(_may_link(percent))
+    first = keep(led.select(F.least("y.cls", "x.cls").alias("a"), F.greatest("y.cls", "x.cls").alias("b")).distinct(), "leader-pairs")
     links = _links(first, texts, spreads, size, percent)
 
     known = components(links).withColumnRenamed("node", "cls")
