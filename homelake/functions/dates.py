@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Stored partition text is a date, optionally followed by a midnight time that
 # older writers appended ("2025-01-06" or "2025-01-06 00:00:00").
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def _col(c) -> Column:
