@@ -4,13 +4,14 @@ If two sets are similar enough, they share one of the first few n-grams of each
 in any common order. With rare n-grams first, those few are seldom shared by
 chance. So a document is filed under its first n-grams only, and pairs that
 meet there pass a length filter, a positional filter (what can still be shared
-after the place where they met) and a suffix filter (counts by hash class bound
-the overlap) before their full sets are compared, once.
+after the place where they met) and two suffix filters (counts by hash class, and
+whether they are odd, bound the overlap) before their full sets are compared, once.
 
 Documents with equal sets are one class from the start. Under each n-gram all
 classes are first compared with a few leaders; only classes that are still in
-different components then meet each other, so that a large group of copies
-costs a number of pairs in proportion to its size.
+different components then meet each other, those of the gram's main component
+not among themselves, so that a large group of copies costs a number of pairs in
+proportion to its size.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ COUNT_BITS = 20
 SEGMENTS = 64
 FILTER_BITS = 26
 SPREAD = 64
+ODD_BITS = 256
+ODD = [f"odd{i}" for i in range(ODD_BITS // 64)]
 LEADERS = 8
 
 
@@ -63,29 +66,32 @@ def least_shared(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _classes(texts: DataFrame, kind: str, size: int) -> DataFrame:
-    """A row per document (id, cls, n, spread), and rows that hold each task's
-    counts of n-grams by the high bits of their hash (segment, counts)."""
+    """A row per document (id, cls, n, spread, and which hash classes hold an odd
+    number of its n-grams), and rows that hold each task's counts of n-grams by
+    the high bits of their hash (segment, counts)."""
     width = (1 << COUNT_BITS) // SEGMENTS
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
-        schema = pa.schema([("id", id_type), ("cls", pa.int64()), ("n", pa.int64()), ("spread", pa.binary()), ("segment", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("id", id_type), ("cls", pa.int64()), ("n", pa.int64()), ("spread", pa.binary()), ("segment", pa.int32()), ("counts", pa.binary()), *[(c, pa.int64()) for c in ODD]])
         for batch in slices(batches, "text"):
             sets = ngram_sets(batch.column("text"), size)
             every = np.concatenate(sets)
             counts += np.bincount((every >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
-            spread = [np.minimum(np.bincount((s & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD), 255).astype(np.uint8).tobytes() for s in sets]
+            by_class = [np.bincount((s & np.uint64(ODD_BITS - 1)).astype(np.int64), minlength=ODD_BITS) for s in sets]
+            spread = [np.minimum(x.reshape(-1, SPREAD).sum(axis=0), 255).astype(np.uint8).tobytes() for x in by_class]
+            odd = np.packbits(np.array(by_class) & 1, axis=1).view(np.int64)
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([set_class(s) if len(s) else None for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
-                pa.array(spread), none.cast(pa.int32()), none.cast(pa.binary()),
+                pa.array(spread), none.cast(pa.int32()), none.cast(pa.binary()), *[pa.array(odd[:, i]) for i in range(len(ODD))],
             ], schema=schema)
         parts = [counts[i * width : (i + 1) * width].tobytes() for i in range(SEGMENTS)]
         none = pa.nulls(SEGMENTS)
-        yield pa.RecordBatch.from_arrays([none.cast(id_type), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(range(SEGMENTS), pa.int32()), pa.array(parts)], schema=schema)
+        yield pa.RecordBatch.from_arrays([none.cast(id_type), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(range(SEGMENTS), pa.int32()), pa.array(parts), *[none.cast(pa.int64())] * len(ODD)], schema=schema)
 
     id_type = to_arrow_type(texts.schema["id"].dataType)
-    return keep(texts.mapInArrow(describe, f"id {kind}, cls long, n long, spread binary, segment int, counts binary"), "ngram-classes")
+    return keep(texts.mapInArrow(describe, f"id {kind}, cls long, n long, spread binary, segment int, counts binary, " + ", ".join(f"{c} long" for c in ODD)), "ngram-classes")
 
 
 def _counts(described: DataFrame) -> np.ndarray:
@@ -153,6 +159,13 @@ def _may_link(percent: int) -> Column:
     return long_enough & (F.expr("least(x.n - x.at, y.n - y.at)") + F.expr("least(x.at, y.at)") >= overlap)
 
 
+def _may_overlap(percent: int) -> Column:
+    """Suffix filter for x and y: each hash class that holds an odd number of
+    n-grams of only one of them has an n-gram that they do not share."""
+    apart = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in ODD)
+    return F.expr(f"{100 + percent} * (x.n + y.n - ({apart})) >= {2 * percent} * (x.n + y.n)")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, spreads: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
 
@@ -207,9 +220,9 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = _classes(texts, kind, size)
-    members = described.filter("segment IS NULL").select("id", "cls", "n", "spread")
+    members = described.filter("segment IS NULL").select("id", "cls", "n", "spread", *ODD)
     met = _shared_prefixes(texts, size, percent, _counts(described), parts)
-    spreads = members.filter("cls IS NOT NULL").groupBy("cls").agg(F.any_value("spread").alias("spread"), F.any_value("n").alias("n"))
+    spreads = members.filter("cls IS NOT NULL").groupBy("cls").agg(*[F.any_value(c).alias(c) for c in ("spread", "n", *ODD)])
 
     # Several leaders, each the lowest in an order of its own: who is too far from one is near another.
     lowest = [F.min_by(F.struct("cls", "n", "at"), F.xxhash64("cls", F.lit(order))) for order in range(LEADERS)]
@@ -220,10 +233,13 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = PERCENT,
 
     known = components(links).withColumnRenamed("node", "cls")
     placed = met.join(known, "cls", "left").withColumn("component", F.coalesce("component", "cls"))
-    split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = keep(placed.join(split.select("gram"), "gram", "left_semi"), "split-prefixes")
-    crossing = apart.alias("x").join(apart.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr("x.component <> y.component and x.cls < y.cls") & _may_link(percent))
-    second = crossing.select(F.col("x.cls").alias("a"), F.col("y.cls").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    # A class drawn by hash is most likely in the largest component under its n-gram.
+    main = F.min_by("component", F.xxhash64("cls")).alias("main")
+    split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), main).filter("low < high")
+    apart = keep(placed.join(split.select("gram", "main"), "gram").join(spreads.select("cls", *ODD), "cls"), "split-prefixes")
+    once = F.expr("x.component <> y.component and (y.component = y.main or x.cls < y.cls)")
+    crossing = apart.filter("component <> main").alias("x").join(apart.alias("y"), (F.col("x.gram") == F.col("y.gram")) & once & _may_link(percent) & _may_overlap(percent))
+    second = crossing.select(F.least("x.cls", "y.cls").alias("a"), F.greatest("x.cls", "y.cls").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionByName(_links(keep(second, "crossing-pairs"), texts, spreads, size, percent))
 
     of_class = members.join(components(links).withColumnRenamed("node", "cls"), "cls", "left").withColumn("component", F.coalesce("component", "cls"))
