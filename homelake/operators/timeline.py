@@ -8,8 +8,7 @@ weekly run only adds the week since the previous snapshot.
 
 The per-day tables here are small: at most one row per calendar day.  Only
 their compact form, one row per run of consecutive owned days, travels to the
-listing rows, by broadcast when its row count is within a checked bound and by
-a salted shuffle join otherwise.  Listing rows are never shuffled by snapshot,
+listing rows, by broadcast: the calendar bounds its size.  Listing rows are never shuffled by snapshot,
 so a snapshot holding a large share of all rows does not land in one task.
 """
 
@@ -20,12 +19,6 @@ from pyspark.sql import functions as F
 
 from homelake.functions.dates import listing_date
 
-MAX_BROADCAST_RANGES = 200_000
-"""Upper bound on owned-day ranges broadcast to every task (about 10 MB)."""
-
-RANGE_JOIN_SALTS = 64
-"""Fan-out of each owned-day range when the ranges are too many to broadcast."""
-
 
 def with_listing_date(conformed: DataFrame, age_col: str = "days_on_zillow") -> DataFrame:
     """Append ``listing_date`` = ``as_of_date`` minus the reported age."""
@@ -88,20 +81,6 @@ def owned_day_ranges(ownership: DataFrame, exclude_days: DataFrame | None = None
     )
 
 
-def _bounded_ranges(ranges: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise ``ranges`` as a local relation when its size is within bound.
-
-    Returns the table and whether it may be broadcast.  At most one row more
-    than the bound is fetched; within the bound the rows become a local
-    relation, so the plan sees their exact size and the range computation is
-    not repeated.
-    """
-    rows = ranges.limit(MAX_BROADCAST_RANGES + 1).collect()
-    if len(rows) <= MAX_BROADCAST_RANGES:
-        return ranges.sparkSession.createDataFrame(rows, schema=ranges.schema), True
-    return ranges, False
-
-
 def expand_over_ranges(rows: DataFrame, ranges: DataFrame, keep_snapshot: str | None = None) -> DataFrame:
     """One row per listing row and owned day on or after its listing date.
 
@@ -111,28 +90,9 @@ def expand_over_ranges(rows: DataFrame, ranges: DataFrame, keep_snapshot: str |
     snapshot in.  Rows with a NULL listing date or one after every owned day of
     their snapshot produce nothing.
     """
-    table, small = _bounded_ranges(ranges)
+    # Ranges hold at least one day each and share none, so the calendar bounds them.
     cols = rows.columns
-    if small:
-        joined = rows.join(
-            F.broadcast(table), F.col("as_of_date") == F.col("owner_snapshot"), "inner"
-        )
-    else:
-        # Too many ranges to broadcast: replicate each range over a fixed set of
-        # salts and give each listing row a salt hashed from its content (stable
-        # when a lost task is recomputed), so one snapshot's rows spread over
-        # many tasks instead of one.
-        salted = table.withColumn(
-            "range_salt", F.explode(F.sequence(F.lit(0), F.lit(RANGE_JOIN_SALTS - 1)))
-        )
-        joined = rows.withColumn(
-            "row_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(RANGE_JOIN_SALTS))
-        ).join(
-            salted,
-            (F.col("as_of_date") == F.col("owner_snapshot"))
-            & (F.col("row_salt") == F.col("range_salt")),
-            "inner",
-        )
+    joined = rows.join(F.broadcast(ranges), F.col("as_of_date") == F.col("owner_snapshot"), "inner")
     # greatest() skips NULLs, so a NULL listing date is excluded explicitly.
     start = F.greatest(F.col("first_day"), F.col("listing_date"))
     keep = F.col("listing_date").isNotNull() & (start <= F.col("last_day"))
@@ -156,21 +116,3 @@ def expand_daily(rows: DataFrame) -> DataFrame:
         F.explode(F.sequence(ld, s)).alias("as_of_date"),
         *cols,
     )
-
-
-def stage_listings(
-    distinct_rows: DataFrame,
-    earliest: DataFrame | None = None,
-    exclude_days: DataFrame | None = None,
-) -> DataFrame:
-    """Daily listing rows from de-duplicated conformed rows with ``listing_date``.
-
-    ``earliest`` (``earliest_listing_date`` output) may be computed from the
-    rows before de-duplication, which Spark does with a cheap two-column scan;
-    by default it is derived from ``distinct_rows``.  ``exclude_days`` are
-    days already stored, which are dropped before expanding.
-    """
-    if earliest is None:
-        earliest = earliest_listing_date(distinct_rows)
-    ranges = owned_day_ranges(snapshot_day_ownership(date_spine(earliest)), exclude_days)
-    return expand_over_ranges(distinct_rows, ranges)

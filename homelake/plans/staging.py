@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from homelake.functions.dates import listing_date
 from homelake.operators.conform import conform_columns, distinct_rows
-from homelake.operators.metrics import market_metrics
 from homelake.operators.progress import days_of, partition_filter
 from homelake.operators.timeline import (
-    MAX_BROADCAST_RANGES,
     date_spine,
     earliest_listing_date,
     expand_over_ranges,
@@ -83,15 +81,11 @@ def plan_staging(
         snapshot_day_ownership(date_spine(snapshot_earliest(raw), first_day)), exclude_days
     )
     spark = raw.sparkSession
-    # The ranges are at most one row per calendar day.  Within the broadcast
-    # bound they are brought local once, so the day list is known and the plan
-    # sees their exact size; beyond it they stay distributed.
-    local_rows = ranges.limit(MAX_BROADCAST_RANGES + 1).collect()
-    if len(local_rows) <= MAX_BROADCAST_RANGES:
-        ranges = spark.createDataFrame(local_rows, schema=ranges.schema)
-        days = _expand_days(local_rows)
-    else:
-        days = days_of(ranges.select(F.explode(F.sequence("first_day", "last_day")).alias("d")), "d")
+    # At most one row per calendar day: brought local once, so the day list is
+    # known and the plan sees their exact size.
+    local_rows = ranges.collect()
+    ranges = spark.createDataFrame(local_rows, schema=ranges.schema)
+    days = _expand_days(local_rows)
     rows = expand_over_ranges(distinct_listings(raw, extra), ranges)
     return StagingPlan(rows.select(*STAGED_COLUMNS, *extra), days)
 
@@ -134,8 +128,3 @@ def pending_curation_days(listing: DataFrame) -> list[dt.date]:
     staged = days_of(listing_days(listing, "staged"))
     curated = set(days_of(listing_days(listing, "curated")))
     return [d for d in staged if d not in curated]
-
-
-def curate(staged: DataFrame, exact: bool = False, lot_by_unit: bool = False) -> DataFrame:
-    """Curated metrics of staged rows."""
-    return market_metrics(staged, exact=exact, lot_by_unit=lot_by_unit)

@@ -41,13 +41,6 @@ def _size_listing(spark: SparkSession, conf: dict) -> None:
         spark.conf.set(key, str(min(10000, 4 * cores)))
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        spark.conf.set(key, value)
-    _size_listing(spark, {})
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

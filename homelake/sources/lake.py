@@ -147,7 +147,7 @@ class Lake:
         )
         if self.exists(layer):
             location = self._location(layer)
-            if location is not None and location.rstrip("/") != self._qualified_path(layer):
+            if location is not None and self._qualified(location) != self._qualified(self.path(layer)):
                 raise ValueError(
                     f"{ns}.{TABLE_NAME} is registered at {location}, not {self.path(layer)}"
                 )
@@ -168,9 +168,10 @@ class Lake:
                 return r[1]
         return None
 
-    def _qualified_path(self, layer: str) -> str:
-        p = self.path(layer)
-        return p if ":" in p.split("/", 1)[0] else f"file:{p}"
+    def _qualified(self, path: str) -> str:
+        """``path`` in full, as its file system spells it."""
+        full = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return full.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(full).toString()
 
     def check_schema(self, layer: str, schema: T.StructType) -> list[T.StructField]:
         """New columns ``schema`` would add to the stored table.
@@ -215,21 +216,39 @@ class Lake:
 
     # -- writing -------------------------------------------------------------
     def overwrite(self, layer: str, df: DataFrame, days: Iterable[dt.date] | None = None) -> list[dt.date]:
-        """Replace the day partitions present in ``df`` and register them.
+        """Replace day partitions by the rows of ``df`` and register them.
 
-        ``days`` are the days ``df`` holds when the caller knows them already
-        (it usually does, from its pending-day list); otherwise they are read
-        back from the written rows.  A changed column type fails before
-        anything is written.
+        ``days`` are the days to replace; a stored one for which ``df`` has no
+        rows is empty afterwards.  Without ``days`` those present in ``df`` are
+        replaced.  A changed column type fails before anything is written.
         """
         self.check_schema(layer, df.schema)
+        stored = sorted(set(_days_literal(days or [])) & set(self.days(layer)))
+        before = self._files(layer, stored)
         overwrite_partitions(df, self.path(layer), len(days) if days is not None else None)
         if days is None:
             days = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
         days = _days_literal(days)
         self.register(layer, df.schema, days)
+        after = self._files(layer, stored)
+        kept = [d for d in stored if before[d] & after[d]]
+        for day in kept:  # not written, as df has no rows for it
+            empty = self.spark.createDataFrame([], df.drop(PARTITION_COLUMN).schema)
+            empty.write.mode("overwrite").parquet(f"{self.path(layer)}/{PARTITION_COLUMN}={day.isoformat()}")
+        if kept:
+            self.spark.catalog.refreshTable(self.table(layer))
         return days
 
+    def _files(self, layer: str, days: list[dt.date]) -> dict[dt.date, set[str]]:
+        """The data files of each of the given stored days."""
+        found: dict[dt.date, set[str]] = {d: set() for d in days}
+        if days:
+            for file in self.read_days(layer, days).inputFiles():
+                day = dt.date.fromisoformat(file.rsplit(f"/{PARTITION_COLUMN}=", 1)[1][:10])
+                if day in found:
+                    found[day].add(file)
+        return found
+
     def replace(self, layer: str, df: DataFrame, days: Iterable[dt.date]) -> list[dt.date]:
         """Rebuild a layer: its folder holds exactly ``df`` afterwards and the
         catalog lists exactly ``days`` (the days ``df`` holds)."""

@@ -5,9 +5,9 @@ page request, in the layout the raw layer ingests:
 ``(fetch_id, snapshot_date, search_id, page_num, fetched_at, http_status,
 body)``.  The driver only asks each search for its first page to learn the
 page count; the remaining pages are split into page ranges and fetched by
-executor tasks, each pausing between its own requests so the service's rate
-limit holds.  ``max_partitions`` caps how many ranges (so how many concurrent
-requesters) there are.
+executor tasks.  All requesters together send at most one request every
+``min_interval_seconds``: there is one by default, and each of several
+``requesters`` pauses that many times longer.
 
 Every read of this source calls the service again, so land its output
 (write it to the landing table) once and validate and ingest from there.
@@ -25,7 +25,7 @@ Options:
   root            folder of recorded responses (file transport)
   url             service URL; ``page`` is added to each search's params (http)
   api_key_env     name of the environment variable holding the key (http)
-  pages_per_partition, max_partitions, min_interval_seconds, retries
+  pages_per_partition, requesters, min_interval_seconds, retries
 """
 
 from __future__ import annotations
@@ -110,27 +110,31 @@ def fetch_id(snapshot: str, search_id: int, page_num: int, fetched_at: dt.dateti
 
 
 class _Fetcher:
-    def __init__(self, options: dict):
+    """Sends requests in turn with the other ``requesters``, as number ``turn``."""
+
+    def __init__(self, options: dict, requesters: int = 1, turn: int = 0):
         self.options = options
         self.transport = make_transport(options)
         self.interval = float(options.get("min_interval_seconds", "1.0"))
+        self.pause = self.interval * requesters
         self.retries = int(options.get("retries", "3"))
         self.snapshot = options["snapshot_date"]
-        self._last = 0.0
+        # The first request waits for its turn after those sent before.
+        self._last = time.monotonic() + self.interval * (turn + 1) - self.pause
 
     def fetch(self, search: dict, page_num: int) -> tuple:
         attempt = 0
         while True:
-            wait = self._last + self.interval - time.monotonic()
+            wait = self._last + self.pause - time.monotonic()
             if wait > 0:
                 time.sleep(wait)
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            fetched_at = dt.datetime.now(dt.timezone.utc)
             status, body = self.transport.fetch(search, page_num)
             self._last = time.monotonic()
             if status not in RETRY_STATUSES or attempt >= self.retries:
                 break
             attempt += 1
-            time.sleep(self.interval * (2**attempt))
+            time.sleep(self.pause * (2**attempt))
         sid = int(search["search_id"])
         return (
             fetch_id(self.snapshot, sid, page_num, fetched_at),
@@ -158,9 +162,9 @@ class PagedSearchReader(DataSourceReader):
             raise ValueError("option snapshot_date (yyyy-MM-dd) is required")
         self.searches = json.loads(self.options.get("searches", "[]"))
 
-    def partitions(self) -> list[PageRange]:
+    def partitions(self) -> list[_Batch]:
         per = max(1, int(self.options.get("pages_per_partition", "10")))
-        cap = int(self.options.get("max_partitions", "0")) or None
+        requesters = max(1, int(self.options.get("requesters", "1")))
         fetcher = _Fetcher(self.options)
         ranges: list[PageRange] = []
         for search in self.searches:
@@ -170,19 +174,12 @@ class PagedSearchReader(DataSourceReader):
                 ranges.append(
                     PageRange(search, start, min(total, start + per - 1), first if start == 1 else None)
                 )
-        if cap and len(ranges) > cap:
-            # Fewer, longer ranges: each requester keeps its own pause, so the
-            # cap bounds the request rate against the service.
-            merged: list[list[PageRange]] = [[] for _ in range(cap)]
-            for i, r in enumerate(ranges):
-                merged[i % cap].append(r)
-            return [_Batch(group) for group in merged if group]
-        return ranges
-
-    def read(self, partition) -> Iterator[tuple]:
-        fetcher = _Fetcher(self.options)
-        parts = partition.ranges if isinstance(partition, _Batch) else [partition]
-        for r in parts:
+        used = min(requesters, len(ranges))
+        return [_Batch(ranges[i::used], used, i) for i in range(used)]
+
+    def read(self, partition: _Batch) -> Iterator[tuple]:
+        fetcher = _Fetcher(self.options, partition.requesters, partition.turn)
+        for r in partition.ranges:
             for page in range(r.first, r.last + 1):
                 if page == 1 and r.first_page is not None:
                     yield r.first_page
@@ -192,7 +189,11 @@ class PagedSearchReader(DataSourceReader):
 
 @dataclass
 class _Batch(InputPartition):
-    ranges: list
+    """The page ranges of one of several requesters."""
+
+    ranges: list[PageRange]
+    requesters: int
+    turn: int
 
 
 class PagedSearchSource(DataSource):

@@ -1,11 +1,10 @@
 """Workflow failure alerts from a stream of run events.
 
-Events are delivered at least once.  The stream keeps the ids of failure
-events it has alerted on as state (only failure events, so the state stays
-small) and drops later copies; the state lives in the checkpoint, so a restart
-never alerts twice.  The watermark on ``received_at`` bounds that state: a
-copy received more than ``dedupe_window`` after the first is no longer
-recognised.
+Events are delivered at least once, and a copy may come at any later time.  Of
+the copies in one micro-batch the one received first counts; an event that was
+alerted on before is left out by an anti-join with the stored alerts.  Only
+those decide, so a batch replayed after a crash adds just what it had not
+stored yet, and no time window limits how late a copy may come.
 """
 
 from __future__ import annotations
@@ -13,42 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from homelake.operators.filters import (
-    FAILURE_DETAIL_TYPE,
-    FAILURE_SOURCE,
-    FAILURE_STATUSES,
-    alert_columns,
-)
-from pyspark.sql import functions as F
+from homelake.operators.filters import alert_columns, failure_events
 
-DEFAULT_DEDUPE_WINDOW = "30 days"
 
-
-def failure_alerts(events: DataFrame, dedupe_window: str = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
-    """A streaming frame of alerts: one row per failed execution event id,
-    emitted when its first copy arrives."""
-    matched = events.where(
-        (F.col("source") == FAILURE_SOURCE)
-        & (F.col("detail_type") == FAILURE_DETAIL_TYPE)
-        & F.col("detail.status").isin(*FAILURE_STATUSES)
-    )
-    return (
-        alert_columns(matched)
-        .withWatermark("received_at", dedupe_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
+def store_new_alerts(sink_path: str, events: DataFrame) -> None:
+    """Append an alert for each failed execution in ``events`` that has none."""
+    found = failure_events(events)
+    stored = events.sparkSession.read.schema(found.schema).parquet(sink_path)
+    found.join(stored.select("event_id"), "event_id", "left_anti").write.mode("append").parquet(sink_path)
 
 
 def run_failure_alerts(
     events: DataFrame, sink_path: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append alerts to a Parquet sink (exactly once through the checkpoint)."""
-    writer = (
-        failure_alerts(events)
-        .writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_location)
-        .outputMode("append")
+    """Append alerts to the Parquet table at ``sink_path``, one per event id."""
+    spark = events.sparkSession
+    # An empty table, so that the first batch has something to compare with.
+    spark.createDataFrame([], alert_columns(events).schema).write.mode("ignore").parquet(sink_path)
+    writer = events.writeStream.foreachBatch(lambda batch, _: store_new_alerts(sink_path, batch)).option(
+        "checkpointLocation", checkpoint_location
     )
     if available_now:
         query = writer.trigger(availableNow=True).start()

@@ -2,6 +2,7 @@
 
 The raw table is read as a file stream.  A micro-batch may hold only part of a
 snapshot, so the batch is used only to learn which snapshot days arrived; the
+days are registered if the job that wrote them has not got to it yet, and the
 staged and curated jobs then read those snapshots in full from the raw table
 through the catalog.  Because the jobs write only days their layer lacks, a
 batch replayed after a restart writes nothing twice, and the checkpoint makes
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from homelake.operators.progress import days_of
 from homelake.plans.layers import curated_layer, staged_layer
 from homelake.schemas import PARTITION_COLUMN, raw_schema
 from homelake.sources.lake import Lake
@@ -28,9 +30,10 @@ def raw_stream(lake: Lake, max_files_per_trigger: int | None = None) -> DataFram
 
 def refresh_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Stage and curate whatever became pending when ``batch`` arrived."""
-    arrived = batch.select(PARTITION_COLUMN).distinct().limit(1).collect()
+    arrived = days_of(batch)
     if not arrived:
         return
+    lake.register("raw", raw_schema(), arrived)
     staged_layer(lake)
     curated_layer(lake)
 

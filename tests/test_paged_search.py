@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+from homelake.sources import paged_search
 from homelake.sources import pages as P
 from homelake.sources.paged_search import register
 
@@ -64,3 +67,24 @@ def test_missing_page_is_a_gap(spark, tmp_path):
     validated = P.validate_pages(landed)
     assert {r.verdict for r in validated.collect() if r.page_num == 2} == {"bad_status"}
     assert P.incomplete_searches(validated)
+
+
+def test_requests_of_all_requesters_keep_the_rate(tmp_path, monkeypatch):
+    _record(tmp_path, 1, total=9)
+    sent = []
+
+    class Recording(paged_search.FileTransport):
+        def fetch(self, search, page_num):
+            sent.append(time.monotonic())
+            return super().fetch(search, page_num)
+
+    monkeypatch.setitem(paged_search.TRANSPORTS, "file", Recording)
+    options = {"searches": json.dumps([{"search_id": 1}]), "snapshot_date": "2025-06-23", "root": str(tmp_path), "pages_per_partition": "3", "min_interval_seconds": "0.1"}
+    assert len(paged_search.PagedSearchReader(options).partitions()) == 1
+    reader = paged_search.PagedSearchReader(options | {"requesters": "3"})
+    parts = reader.partitions()
+    sent.clear()
+    with ThreadPoolExecutor(3) as pool:
+        rows = sum(pool.map(lambda part: list(reader.read(part)), parts), [])
+    assert sorted(r[3] for r in rows) == list(range(1, 10))
+    assert max(sent) - min(sent) >= 0.1 * (len(sent) - 2)

@@ -96,7 +96,7 @@ def test_unknown_fields_become_columns(spark):
     body = envelope(1, 1, [dict(LISTING, zpid=9, virtualTourUrl="https://example.invalid/t/9")])
     landed = spark.createDataFrame([fetch(10, 1, 0, 200, body)], SCHEMA)
     read = P.read_pages(P.validate_pages(landed), landed)
-    plain = P.raw_rows(read)
+    plain = P.raw_rows(read, keep_unknown_fields=False)
     assert "virtualtoururl" not in plain.columns
     wide = P.raw_rows(read, keep_unknown_fields=True)
     assert wide.columns[-2:] == ["virtualtoururl", "as_of_date"]
