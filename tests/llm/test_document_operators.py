@@ -133,6 +133,14 @@ def test_lines_keep_their_first_occurrence(spark):
     assert found == {1: (f"{line}\n\nmine", 0), 2: ("yours", 1), 3: ("theirs", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def test_similar_lines_meet_among_unlike_ones(spark):
+    # Forty pairs of similar lines share a long passage, and so most bands, with all the others.
+    passage = " ".join(words(7, 200))
+    lines = [f"{passage} {' '.join(words(100 + i, 70))}" for i in range(40)]
+    table = spark.createDataFrame(list(enumerate([*lines, *[f"{x} end" for x in lines]])), "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(table).collect() if r.lines_dropped} == set(range(40, 80))
+
+
 def test_personal_data_keeps_kind_and_identity(spark):
     # Names, numbers and addresses are made up for this test.
     text = "Ask Mrs. Keller, ann.b7@mail.example.com or +1 (243) 555-5526, from 97.51.17.173 with 9807915762804490."
