@@ -141,6 +141,16 @@ def test_similar_lines_meet_among_unlike_ones(spark):
     assert {r.doc_id for r in drop_repeated_lines(table).collect() if r.lines_dropped} == set(range(40, 80))
 
 
+def test_lines_that_differ_within_long_words_stay(spark):
+    # Links and order numbers are made up for this test.
+    lines = [
+        "See https://example.com/item/1001 now", "See https://example.com/item/2417 now",
+        "Order number 2024-000-000-1001 was paid", "Order number 2024-000-000-7245 was paid", "😀" * 12, "😁" * 12, "a", "b",
+    ]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == dict(enumerate(lines))
+
+
 def test_personal_data_keeps_kind_and_identity(spark):
     # Names, numbers and addresses are made up for this test.
     text = "Ask Mrs. Keller, ann.b7@mail.example.com or +1 (243) 555-5526, from 97.51.17.173 with 9807915762804490."
