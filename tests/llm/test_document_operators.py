@@ -162,6 +162,22 @@ def test_personal_data_keeps_kind_and_identity(spark):
     assert found[2].startswith(found[1])
 
 
+def test_personal_data_in_many_forms(spark):
+    # All names, numbers and addresses are made up for this test or are published examples.
+    forms = [
+        "Mr John Smith", "Mrs. Anna Schmidt", "Herr Ludwig van der Berg", "Mr. John F. Carter", "г-н Иванов", "госпожа Анна Петрова", "κύριος Παπαδόπουλος",
+        "+44 20 7946 0958", "+49 30 12345678", "+33 1 23 45 67 89", "5551234567", "2001:db8::8a2e:370:7334", "2001:db8:0:0:1:0:0:1",
+        "3782 822463 10005", "王小明@example.com", "محمد@example.com", "Mr Smith", "Mr. Smith",
+    ]
+    table = spark.createDataFrame([(i, f"so {x}, then") for i, x in enumerate(forms)], "doc_id long, text string")
+    found = {r.doc_id: r.text.removeprefix("so ").removesuffix(", then") for r in replace_personal_data(table, "secret").collect()}
+    for i, x in enumerate(forms):
+        known = set(re.findall(r"\w{4,}", x.split("@")[0])) - {"Herr", "госпожа", "κύριος", "2001"} if "@" not in x else {x.split("@")[0]}
+        assert found[i] != x and not any(k in found[i] for k in known), (x, found[i])
+        assert ":" in x or "@" in x or len(found[i].split()) == len(x.split()), (x, found[i])
+    assert found[16].removeprefix("Mr ") == found[17].removeprefix("Mr. ")
+
+
 def test_quality_separates_held_out_texts(spark):
     table = spark.createDataFrame([(i, " ".join(words(i, 50)) if i % 2 else "!! ".join(words(i, 50)).upper()) for i in range(300)] + [(300, None), (301, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
