@@ -279,14 +279,14 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for every landed page fetch; unusable fetches are written to
     a quarantine folder (Parquet by snapshot day) under the shared folder."""
     pages = _pages(spark, tables_dir)
-    validated = page_source.validate_pages(pages)
+    validated = page_source.validate_pages(page_source.decode_bodies(pages))
     (
         page_source.quarantine(validated, pages)
         .write.mode("overwrite")
         .partitionBy("snapshot_date")
         .parquet(new_work_path(spark, "quarantine"))
     )
-    return page_source.page_validation(pages)
+    return page_source.page_validation(validated)
 
 
 def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,10 +297,10 @@ def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = _pages(spark, tables_dir)
-    validated = page_source.validate_pages(pages)
+    decoded = page_source.decode_bodies(_pages(spark, tables_dir))
+    validated = page_source.validate_pages(decoded)
     page_source.require_complete(validated)
-    return page_source.read_pages(validated, pages)
+    return page_source.read_pages(validated, decoded)
 
 
 def page_elements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         return
     land(lake, batch, days)
     landed = _landed(lake, days)
-    validated = page_source.validate_pages(landed)
+    decoded = page_source.decode_bodies(landed)
+    validated = page_source.validate_pages(decoded)
     page_source.quarantine(validated, landed).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("snapshot_date").parquet(quarantine_path(lake))
@@ -62,7 +63,7 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     ready = [d for d in days if d not in incomplete]
     if not ready:
         return
-    read = page_source.read_pages(validated, landed).where(F.col("snapshot_date").isin(ready))
+    read = page_source.read_pages(validated, decoded).where(F.col("snapshot_date").isin(ready))
     lake.overwrite("raw", page_source.raw_rows(read), ready)
 
 

@@ -12,6 +12,7 @@ import json
 import pytest
 
 from homelake.operators.ingest import NameCollisionError, flatten_structs, sanitize_names
+from homelake.schemas import RAW_COLUMNS
 from homelake.sources import pages as P
 
 SCHEMA = ("fetch_id bigint, snapshot_date date, search_id bigint, page_num bigint, "
@@ -47,9 +48,14 @@ def landed(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def read(landed):
+    decoded = P.decode_bodies(landed)
+    return P.read_pages(P.validate_pages(decoded), decoded)
+
+
 def test_verdicts(landed):
     got = {r.fetch_id: (r.verdict, r.total_pages, r.complete)
-           for r in P.page_validation(landed).collect()}
+           for r in P.page_validation(P.validate_pages(P.decode_bodies(landed))).collect()}
     assert got == {
         1: ("superseded", 2, True),
         2: ("bad_status", None, True),
@@ -69,8 +75,7 @@ def test_complete_search_reads_each_page_once(landed):
     complete = landed.where("search_id = 1")
     pages = P.paged_source(complete).collect()
     assert sorted((r.page_num, r.fetch_id) for r in pages) == [(1, 5), (2, 4)]
-    validated = P.validate_pages(complete)
-    rows = P.raw_rows(P.read_pages(validated, complete)).collect()
+    rows = P.raw_rows(read(complete)).collect()
     assert sorted(r.zpid for r in rows) == [1, 2, 3]
     one = [r for r in rows if r.zpid == 1][0]
     assert one.livingarea == 1000.5 and one.listing_sub_type_is_fsba is True
@@ -91,13 +96,54 @@ def test_flatten_keeps_lists(spark):
     assert flat.first().l == [1, 2]
 
 
+def test_raw_rows_have_exactly_the_stored_columns(landed):
+    assert P.raw_rows(read(landed.where("search_id = 1"))).columns == [name for name, _ in RAW_COLUMNS]
+
+
+def test_each_body_is_decoded_once(landed):
+    """What follows the decoded table reads that table and never a body."""
+    pages = read(landed.where("search_id = 1"))
+    for step in (pages, P.page_unnest(pages), P.raw_rows(pages)):
+        plan = step._jdf.queryExecution().optimizedPlan().toString()
+        assert "body" not in plan
+
+
+def listings(spark, *elements):
+    """Made-up listings as one landed page."""
+    return read(spark.createDataFrame([fetch(10, 1, 0, 200, envelope(1, 1, [dict(LISTING, **e) for e in elements]))], SCHEMA))
+
+
 def test_unknown_fields_become_columns(spark):
-    # A made-up listing with a field the declared layout does not have.
-    body = envelope(1, 1, [dict(LISTING, zpid=9, virtualTourUrl="https://example.invalid/t/9")])
-    landed = spark.createDataFrame([fetch(10, 1, 0, 200, body)], SCHEMA)
-    read = P.read_pages(P.validate_pages(landed), landed)
-    plain = P.raw_rows(read, keep_unknown_fields=False)
-    assert "virtualtoururl" not in plain.columns
-    wide = P.raw_rows(read, keep_unknown_fields=True)
+    pages = listings(spark, {"virtualTourUrl": "https://example.invalid/t/9"})
+    assert "virtualtoururl" not in P.raw_rows(pages, keep_unknown_fields=False).columns
+    wide = P.raw_rows(pages)
     assert wide.columns[-2:] == ["virtualtoururl", "as_of_date"]
     assert wide.first().virtualtoururl == "https://example.invalid/t/9"
+
+
+def test_new_fields_in_nested_objects_keep_their_values(spark):
+    text = 'say "1.50" \\ é [2.0]'
+    body = envelope(1, 1, [dict(LISTING, a={"b-c": {"d": "FEE"}}, listing_sub_type={"is_FSBA": True, "is_new": False}, l=[1, "x y", None], t=text),
+                           dict(LISTING, mixed={"x": 1}, none=None), dict(LISTING, mixed="plain")])
+    body = body.replace('"FEE"', "-1.50e+2").replace("[1, ", "[1.10, ")
+    rows = P.raw_rows(read(spark.createDataFrame([fetch(1, 1, 0, 200, body)], SCHEMA)))
+    new = ["a_b_c_d", "l", "listing_sub_type_is_new", "mixed", "mixed_x", "none", "t"]
+    assert rows.columns == [n for n, _ in RAW_COLUMNS[:-1]] + new + ["as_of_date"]
+    assert {tuple(r) for r in rows.select(*new).collect()} == {
+        ("-1.50e+2", '[1.10,"x y",null]', "false", None, None, None, text),
+        (None, None, None, None, "1", None, None),
+        (None, None, None, "plain", None, None, None),
+    }
+    assert {(r.livingarea, r.listing_sub_type_is_fsba) for r in rows.collect()} == {(1000.5, True)}
+
+
+def test_new_fields_with_one_name_fail(spark):
+    for clash in ({"a-b": 1, "a_b": 2}, {"PRICE": 1}, {"listing": {"sub_type": {"is_fsba": 1}}}):
+        with pytest.raises(NameCollisionError):
+            P.raw_rows(listings(spark, clash))
+
+
+def test_a_repeated_key_hides_no_other_field(spark):
+    body = envelope(1, 1, [LISTING]).replace('"zpid": 1', '"zpid": 1, "zpid": 1, "fresh": true')
+    rows = P.raw_rows(read(spark.createDataFrame([fetch(1, 1, 0, 200, body)], SCHEMA)))
+    assert rows.first().fresh == "true"
