@@ -40,6 +40,7 @@ from homelake.plans.staging import (
 from homelake.schemas import CATALOG_COLUMNS, CURATED_COLUMNS, PARTITION_COLUMN, RAW_COLUMNS
 from homelake.sources import pages as page_source
 from homelake.sources.lake import Lake, list_partitions as listing_rows, listing_days, sql_scan
+from homelake.sources.paged_search import SearchRead, read_searches, recorded_answers
 from homelake.sources.tables import read_table
 from homelake.session import new_work_path
 
@@ -333,6 +334,19 @@ def raw_with_ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_pages(_raw(spark, tables_dir), ingested_rows(spark, tables_dir))
 
 
+def replayed_searches(spark: SparkSession, tables_dir: str) -> SearchRead:
+    """All searches of the recorded runs, read as from the live service."""
+    responses = read_table(spark, tables_dir, "search_responses")
+    # A replay has as many answers as were recorded, however often it is asked.
+    most = responses.groupBy(*page_source.PAGE_KEY).count().agg(F.max("count")).first()[0] or 0
+    return read_searches(responses.select(*page_source.SEARCH_KEY), recorded_answers(responses), most_attempts=most + 1)
+
+
+def searched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of every search of the recorded runs that are whole."""
+    return replayed_searches(spark, tables_dir).pages.drop("envelope")
+
+
 # -- lake-writing jobs ------------------------------------------------------------
 
 

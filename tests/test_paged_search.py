@@ -1,90 +1,82 @@
-"""The paged search data source over recorded (made-up) responses."""
+"""Reading searches page by page; all answers below are made up for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 import time
-from concurrent.futures import ThreadPoolExecutor
-
-from homelake.sources import paged_search
-from homelake.sources import pages as P
-from homelake.sources.paged_search import register
-
-
-def _record(root, search_id, total, per_page=2):
-    folder = root / str(search_id)
-    folder.mkdir(parents=True)
-    for page in range(1, total + 1):
-        # Listing objects here are invented for the test.
-        props = [{"zpid": search_id * 100 + page * 10 + i, "city": "Alder", "daysOnZillow": i}
-                 for i in range(per_page)]
-        body = {"props": props, "resultsPerPage": per_page, "totalPages": total,
-                "totalResultCount": total * per_page, "currentPage": page}
-        (folder / f"{page}.json").write_text(json.dumps(body))
-
-
-def test_reads_every_page_once(spark, tmp_path):
-    _record(tmp_path, 1, total=5)
-    _record(tmp_path, 2, total=1)
-    register(spark)
-    landed = (
-        spark.read.format("paged_search")
-        .option("searches", json.dumps([{"search_id": 1, "params": {}}, {"search_id": 2, "params": {}}]))
-        .option("snapshot_date", "2025-06-23")
-        .option("transport", "file")
-        .option("root", str(tmp_path))
-        .option("pages_per_partition", "2")
-        .option("min_interval_seconds", "0")
-        .load()
-    )
-    landing = str(tmp_path / "landing")
-    landed.write.parquet(landing)
-    landed = spark.read.parquet(landing)
-    rows = landed.collect()
-    assert sorted((r.search_id, r.page_num) for r in rows) == [(1, p) for p in range(1, 6)] + [(2, 1)]
-    assert len({r.fetch_id for r in rows}) == len(rows)
-    validated = P.validate_pages(landed)
-    P.require_complete(validated)
-    raw = P.raw_rows(P.read_pages(validated, landed))
-    assert raw.count() == 12
-
-
-def test_missing_page_is_a_gap(spark, tmp_path):
-    _record(tmp_path, 7, total=3)
-    (tmp_path / "7" / "2.json").unlink()
-    register(spark)
-    landed = (
-        spark.read.format("paged_search")
-        .option("searches", json.dumps([{"search_id": 7, "params": {}}]))
-        .option("snapshot_date", "2025-06-23")
-        .option("root", str(tmp_path))
-        .option("min_interval_seconds", "0")
-        .option("retries", "0")
-        .load()
-    )
-    landed.write.parquet(str(tmp_path / "landing"))
-    landed = spark.read.parquet(str(tmp_path / "landing"))
-    validated = P.validate_pages(landed)
-    assert {r.verdict for r in validated.collect() if r.page_num == 2} == {"bad_status"}
-    assert P.incomplete_searches(validated)
-
-
-def test_requests_of_all_requesters_keep_the_rate(tmp_path, monkeypatch):
-    _record(tmp_path, 1, total=9)
-    sent = []
-
-    class Recording(paged_search.FileTransport):
-        def fetch(self, search, page_num):
-            sent.append(time.monotonic())
-            return super().fetch(search, page_num)
-
-    monkeypatch.setitem(paged_search.TRANSPORTS, "file", Recording)
-    options = {"searches": json.dumps([{"search_id": 1}]), "snapshot_date": "2025-06-23", "root": str(tmp_path), "pages_per_partition": "3", "min_interval_seconds": "0.1"}
-    assert len(paged_search.PagedSearchReader(options).partitions()) == 1
-    reader = paged_search.PagedSearchReader(options | {"requesters": "3"})
-    parts = reader.partitions()
-    sent.clear()
-    with ThreadPoolExecutor(3) as pool:
-        rows = sum(pool.map(lambda part: list(reader.read(part)), parts), [])
-    assert sorted(r[3] for r in rows) == list(range(1, 10))
-    assert max(sent) - min(sent) >= 0.1 * (len(sent) - 2)
+
+import pytest
+
+from homelake.sources.paged_search import SendingSlots, live_answers, read_searches, recorded_answers
+
+DAY, NEXT = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
+SCHEMA = "response_id long, snapshot_date date, search_id long, page_num long, attempt long, http_status long, body string"
+
+
+def body(page, total, note=""):
+    return json.dumps({"props": [{"zpid": page, "note": note}], "resultsPerPage": 1, "totalPages": total, "totalResultCount": total, "currentPage": page})
+
+
+@pytest.fixture(scope="module")
+def responses(spark):
+    rows = [
+        (1, DAY, 1, 1, 1, 429, "busy"), (2, DAY, 1, 1, 2, 200, body(1, 3)), (3, DAY, 1, 1, 3, 200, body(1, 9, "too late")),
+        (4, DAY, 1, 2, 1, 200, body(2, 5)), (6, DAY, 1, 3, 4, 200, body(3, 3, "second")), (5, DAY, 1, 3, 4, 200, body(3, 3)[:-3]),
+        (7, DAY, 1, 4, 1, 200, body(4, 5, "out of range")), (8, DAY, 2, 1, 1, 200, body(1, 1)),
+        (9, NEXT, 1, 1, 1, 200, body(1, 2)), (10, NEXT, 1, 2, 1, 429, "busy"), (11, NEXT, 2, 1, 1, 500, ""), (12, NEXT, 3, 1, 1, 200, body(1, 1)),
+    ]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_each_page_is_read_until_its_first_usable_answer(responses, caplog):
+    read = read_searches(responses.select("snapshot_date", "search_id"), recorded_answers(responses))
+    got = {(r.snapshot_date, r.search_id, r.page_num, r.total_pages, r.attempts, r.body) for r in read.pages.collect()}
+    assert got == {
+        (DAY, 1, 1, 3, 2, body(1, 3)), (DAY, 1, 2, 3, 1, body(2, 5)), (DAY, 1, 3, 3, 4, body(3, 3, "second")), (DAY, 2, 1, 1, 1, body(1, 1)),
+    }
+    assert sorted(tuple(r) for r in read.missing.collect()) == [(NEXT, 1, 2), (NEXT, 2, 1)]
+    assert [r.getMessage() for r in caplog.records] == ["run of 2025-07-14 failed: 2 page(s) without a usable answer, first search 1 page 2"]
+
+
+def test_pages_are_given_up_after_the_last_attempt(responses):
+    read = read_searches(responses.select("snapshot_date", "search_id").filter("search_id = 1"), recorded_answers(responses), most_attempts=1)
+    assert read.pages.isEmpty()
+    assert {tuple(r) for r in read.missing.collect()} == {(DAY, 1, 1), (NEXT, 1, 2)}
+
+
+def test_no_searches(responses):
+    read = read_searches(responses.select("snapshot_date", "search_id").limit(0), recorded_answers(responses))
+    assert read.pages.isEmpty() and read.missing.isEmpty()
+
+
+def test_live_requests_over_all_tasks_keep_their_distance(spark, tmp_path):
+    log = str(tmp_path / "sent")
+    bodies = {page: body(page, 7) for page in range(1, 8)}
+
+    def fetch(request):
+        with open(log, "a") as out:
+            out.write(f"{time.time()}\n")
+        return (200, bodies[request["page_num"]]) if request["attempt"] > 1 or request["page_num"] != 3 else (429, "busy")
+
+    searches = spark.createDataFrame([(DAY, 1, "{}")], "snapshot_date date, search_id long, params string")
+    read = read_searches(searches, live_answers(fetch, readers=3, interval=0.2))
+    assert sorted((r.page_num, r.attempts) for r in read.pages.collect()) == [(p, 1 + (p == 3)) for p in range(1, 8)]
+    sent = sorted(float(line) for line in open(log))
+    assert len(sent) == 8
+    assert min(b - a for a, b in zip(sent, sent[1:], strict=False)) >= 0.2
+
+
+def test_slots_of_readers_that_start_and_answer_at_any_time():
+    """Readers on a made-up clock, each busy for a random while after sending."""
+    sent, rng = [], random.Random(3)
+    for reader in range(5):
+        now = [rng.uniform(0, 20)]
+        slots = SendingSlots(reader, 5, 1.0, clock=lambda: now[0], sleep=lambda s: now.__setitem__(0, now[0] + s + rng.uniform(0, 0.09)))
+        for _ in range(200):
+            slots.wait()
+            sent.append(now[0] + rng.uniform(-0.025, 0.025))
+            now[0] += rng.expovariate(0.5)
+    sent.sort()
+    assert min(b - a for a, b in zip(sent, sent[1:], strict=False)) >= 1.0
