@@ -12,9 +12,10 @@ in the written data are replaced; the catalog then gains exactly those days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from homelake.functions.dates import partition_date
 from homelake.schemas import LAYER_SCHEMAS, LAYERS, PARTITION_COLUMN, TABLE_NAME
 
 _ADD_PARTITION_BATCH = 500
+COMMIT_SCHEMA = "run string, as_of_date date"
 
 
 class SchemaChangeError(ValueError):
@@ -64,17 +66,10 @@ def overwrite_partitions(
     )
 
 
-MAX_BROADCAST_DAYS = 1_000_000
-"""Largest day list joined by broadcast (a daily table gains 3,650 per decade)."""
-
-
-def missing_days(df: DataFrame, existing_days: DataFrame, n_days: int | None = None) -> DataFrame:
+def missing_days(df: DataFrame, existing_days: DataFrame) -> DataFrame:
     """Rows of ``df`` whose day is not in ``existing_days`` (one ``as_of_date``
-    column).  The day list of a daily table is bounded by the calendar; when
-    its size ``n_days`` is known and within the bound it is broadcast."""
+    column)."""
     days = existing_days.select(F.col(PARTITION_COLUMN).cast("date").alias(PARTITION_COLUMN)).distinct()
-    if n_days is not None and n_days <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
     return df.join(days, PARTITION_COLUMN, "left_anti")
 
 
@@ -223,37 +218,63 @@ class Lake:
         replaced.  A changed column type fails before anything is written.
         """
         self.check_schema(layer, df.schema)
-        stored = sorted(set(_days_literal(days or [])) & set(self.days(layer)))
-        before = self._files(layer, stored)
-        overwrite_partitions(df, self.path(layer), len(days) if days is not None else None)
-        if days is None:
-            days = [r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()]
-        days = _days_literal(days)
+        wanted = None if days is None else _days_literal(days)
+        stored = set(self.days(layer))
+        # The write itself tells which days it had; the calendar bounds them.
+        seen = Observation()
+        rows = df.observe(seen, F.collect_set(PARTITION_COLUMN).alias("days"))
+        overwrite_partitions(rows, self.path(layer), None if wanted is None else len(wanted))
+        written = _days_literal(seen.get.get("days") or [])
+        run = self._commit(layer, written)
+        days = written if wanted is None else wanted
         self.register(layer, df.schema, days)
-        after = self._files(layer, stored)
-        kept = [d for d in stored if before[d] & after[d]]
-        for day in kept:  # not written, as df has no rows for it
+        self._log(layer, [(run, None)])
+        emptied = sorted((set(days) & stored) - set(written))
+        for day in emptied:
             empty = self.spark.createDataFrame([], df.drop(PARTITION_COLUMN).schema)
             empty.write.mode("overwrite").parquet(f"{self.path(layer)}/{PARTITION_COLUMN}={day.isoformat()}")
-        if kept:
+        if emptied:
             self.spark.catalog.refreshTable(self.table(layer))
         return days
 
-    def _files(self, layer: str, days: list[dt.date]) -> dict[dt.date, set[str]]:
-        """The data files of each of the given stored days."""
-        found: dict[dt.date, set[str]] = {d: set() for d in days}
-        if days:
-            for file in self.read_days(layer, days).inputFiles():
-                day = dt.date.fromisoformat(file.rsplit(f"/{PARTITION_COLUMN}=", 1)[1][:10])
-                if day in found:
-                    found[day].add(file)
-        return found
+    # -- commit records ------------------------------------------------------
+    #
+    # A write publishes its days' files, then records the days, then registers
+    # them.  A row with a day says that its files are whole; a row without one
+    # says that the run's days are all registered.
+
+    def _log(self, layer: str, rows: list[tuple[str, dt.date | None]]) -> None:
+        log = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        log.write.mode("append").parquet(f"{self.root}/_commits/{layer}")
+
+    def _commit(self, layer: str, days: list[dt.date]) -> str:
+        run = uuid.uuid4().hex
+        self._log(layer, [(run, day) for day in days])
+        return run
+
+    def adopt_written_days(self, layer: str) -> list[dt.date]:
+        """Register the days that a run wrote and recorded but, having stopped,
+        did not register.  Returns them; they need not be computed again."""
+        self._log(layer, [])  # so that there is a log to read
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/{layer}")
+        ended = log.filter("as_of_date IS NULL").select("run")
+        open_days = log.filter("as_of_date IS NOT NULL").join(ended, "run", "left_anti").collect()
+        missing = set(_days_literal(r[PARTITION_COLUMN] for r in open_days)) - set(self.days(layer))
+        if missing:
+            files = self.spark.read.option("basePath", self.path(layer)).parquet(
+                *[f"{self.path(layer)}/{PARTITION_COLUMN}={day.isoformat()}" for day in sorted(missing)]
+            )
+            self.register(layer, files.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date")).schema, missing)
+        if open_days:
+            self._log(layer, [(run, None) for run in sorted({r.run for r in open_days})])
+        return sorted(missing)
 
     def replace(self, layer: str, df: DataFrame, days: Iterable[dt.date]) -> list[dt.date]:
         """Rebuild a layer: its folder holds exactly ``df`` afterwards and the
         catalog lists exactly ``days`` (the days ``df`` holds)."""
         self.check_schema(layer, df.schema)
         days = _days_literal(days)
+        self.adopt_written_days(layer)  # so that none of them comes up later, when its files are gone
         old = set(self.days(layer))
         overwrite_partitions(df, self.path(layer), len(days), whole_table=True)
         gone = sorted(old - set(days))
@@ -280,7 +301,7 @@ class Lake:
             existing_df = self.spark.createDataFrame(
                 [(d,) for d in existing], f"{PARTITION_COLUMN} date"
             )
-            df = missing_days(df, existing_df, len(existing))
+            df = missing_days(df, existing_df)
         return self.overwrite(layer, df, days)
 
     def read_days(self, layer: str, days: Iterable[dt.date]) -> DataFrame:

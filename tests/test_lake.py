@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from homelake.operators.ingest import to_raw_layout
 from homelake.plans import layers
 from homelake.plans.table_jobs import new_lake
-from homelake.sources.lake import SchemaChangeError
+from homelake.sources.lake import Lake, SchemaChangeError
 from homelake.sources.tables import read_table
+from row_bags import bag
 
 D = dt.date
 
@@ -94,3 +95,45 @@ def test_replace_rebuilds_the_whole_layer(spark, raw):
     lake.replace("raw", days(raw, D(2025, 1, 20)), [D(2025, 1, 20)])
     assert lake.days("raw") == [D(2025, 1, 20)]
     assert lake.read("raw").count() == days(raw, D(2025, 1, 20)).count()
+
+
+class Stopped(Exception):
+    """The made-up end of a run between writing files and registering them."""
+
+
+@pytest.mark.parametrize("layer", ["staged", "curated"])
+def test_a_rerun_adopts_days_written_before_a_stop(spark, raw, monkeypatch, layer):
+    lake = new_lake(spark)
+    lake.overwrite("raw", days(raw, D(2025, 1, 6), D(2025, 1, 13)).filter("daysonzillow < 9"))
+    job = {"staged": layers.staged_layer, "curated": layers.curated_layer}[layer]
+    if layer == "curated":
+        layers.staged_layer(lake)
+
+    def stop(self, layer, schema, days):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lake, "register", stop)
+        with pytest.raises(Stopped):
+            job(lake)
+    assert lake.days(layer) == []
+    files = set(spark.read.parquet(lake.path(layer)).inputFiles())
+    assert files
+
+    assert job(lake).isEmpty()
+    assert set(lake.read(layer).inputFiles()) == files
+    whole = new_lake(spark)
+    whole.overwrite("raw", lake.read("raw"))
+    layers.staged_layer(whole)
+    layers.curated_layer(whole)
+    assert lake.days(layer) == whole.days(layer)
+    assert bag(lake.read(layer).collect()) == bag(whole.read(layer).collect())
+    assert lake.adopt_written_days(layer) == []
+
+
+def test_overwriting_with_no_rows(spark, raw):
+    lake = new_lake(spark)
+    assert lake.overwrite("raw", raw.limit(0)) == []
+    lake.overwrite("raw", days(raw, D(2025, 1, 6)))
+    assert lake.overwrite("raw", raw.limit(0), [D(2025, 1, 6)]) == [D(2025, 1, 6)]
+    assert lake.read("raw").isEmpty()
