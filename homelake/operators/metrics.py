@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from homelake.functions.dates import days_on_market
 from homelake.functions.measures import lot_acres, lot_acres_by_unit, price_per_sqft
 from homelake.schemas import METRIC_KEYS
-from homelake.session import shared_dir
+from homelake.session import stored
 
 DEFAULT_ACCURACY = 10_000
 EXACT_ACCURACY = 100_000
-MAX_BROADCAST_GROUPS = 2_000_000
-"""Largest group-statistics table the exact pass broadcasts (one row per group)."""
+
+METRIC_SOURCES = (*METRIC_KEYS, "listing_date", "price", "living_area", "lot_area_value")
+"""The staged columns that the metrics are computed from."""
 
 MEDIAN_COLUMNS = [
     ("median_listing_price", "bigint"),
@@ -67,10 +68,9 @@ def _approx_metrics(inputs: DataFrame, accuracy: int) -> DataFrame:
     return inputs.groupBy(*METRIC_KEYS).agg(*aggs)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, in which NULL equals NULL."""
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    if broadcast:
-        r = F.broadcast(r)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_k_{k}"])
@@ -94,6 +94,8 @@ def lower_medians(
     group keys): counts of values below ``lo``, equal to ``lo`` and equal to
     ``hi``, and the sorted values strictly between ``lo`` and ``hi``; the
     median is picked from those by rank.
+
+    ``inputs`` is read twice: store it first where it is costly to compute.
     """
     d = 3.0 / accuracy
     q = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d)))
@@ -107,12 +109,8 @@ def lower_medians(
             f"_hi_{name}", F.col(f"_br_{name}")[1]
         ).drop(f"_br_{name}")
 
-    # One row per group, used twice (size check and join): materialise it in
-    # the shared checkpoint folder so the first pass is not repeated.
-    shared_dir(inputs.sparkSession)
-    stats = stats.checkpoint(eager=True)
-    n_groups = stats.count()
-    joined = _null_safe_join(inputs, stats, keys, broadcast=n_groups <= MAX_BROADCAST_GROUPS)
+    # Stored, so that its size is known when the join is planned.
+    joined = null_safe_join(inputs, stored(stats, "group-brackets"), keys)
 
     band_aggs = [F.first("total_listings").alias("total_listings")]
     for name, _ in values:

@@ -24,6 +24,7 @@ from homelake.operators.timeline import (
     with_listing_date,
 )
 from homelake.schemas import PARTITION_COLUMN, STAGED_COLUMNS
+from homelake.session import stored
 from homelake.sources.lake import listing_days
 
 
@@ -69,6 +70,7 @@ def plan_staging(
     exclude_days: DataFrame | None = None,
     extra: tuple[str, ...] = (),
     first_day: dt.date | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> StagingPlan:
     """Stage every snapshot in ``raw``: one row per distinct listing row and
     owned day on or after its listing date, ``as_of_date`` set to that day.
@@ -76,6 +78,8 @@ def plan_staging(
     ``exclude_days`` (one ``as_of_date`` column) are days already staged; they
     are removed from the small ownership table before any row is expanded.
     ``first_day`` optionally bounds the staged history from below.
+    ``columns`` cuts the rows to those staged columns and stores them before the
+    expansion, for plans that read the history more than once.
     """
     ranges = owned_day_ranges(
         snapshot_day_ownership(date_spine(snapshot_earliest(raw), first_day)), exclude_days
@@ -86,8 +90,11 @@ def plan_staging(
     local_rows = ranges.collect()
     ranges = spark.createDataFrame(local_rows, schema=ranges.schema)
     days = _expand_days(local_rows)
-    rows = expand_over_ranges(distinct_listings(raw, extra), ranges)
-    return StagingPlan(rows.select(*STAGED_COLUMNS, *extra), days)
+    listings = distinct_listings(raw, extra)
+    if columns is not None:
+        listings = stored(listings.select(*dict.fromkeys([PARTITION_COLUMN, "listing_date", *columns])), "distinct-listings")
+    rows = expand_over_ranges(listings, ranges)
+    return StagingPlan(rows.select(*(columns or (*STAGED_COLUMNS, *extra))), days)
 
 
 def staged_rows(raw: DataFrame) -> DataFrame:

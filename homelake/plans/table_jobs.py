@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from homelake.functions.dates import days_on_market, listing_date, parse_date, partition_date, partition_key
 from homelake.functions.measures import lot_acres, lot_acres_by_unit, price_per_sqft
 from homelake.operators.conform import conform_columns, distinct_rows
-from homelake.operators.dashboard import slice_rows
+from homelake.operators.dashboard import slice_rows, weekly_series
 from homelake.operators.filters import failure_events as select_failures
 from homelake.operators.filters import search_scope as within_search_box
-from homelake.operators.history import price_changes
+from homelake.operators.history import market_turnover, price_changes, snapshot_neighbours
 from homelake.operators.ingest import stamp_snapshot, union_pages
-from homelake.operators.metrics import market_metrics, single_metric
+from homelake.operators.metrics import MEDIAN_COLUMNS, METRIC_SOURCES, market_metrics, metric_inputs, single_metric
+from homelake.operators.peers import peer_price_check
 from homelake.operators.progress import days_of, partition_filter
 from homelake.operators.progress import pending_partitions as pending_from_listing
+from homelake.operators.runs import refresh_run_report
 from homelake.operators.timeline import (
     date_spine as spine_of,
     expand_daily as expand_each_snapshot,
@@ -42,7 +44,7 @@ from homelake.sources import pages as page_source
 from homelake.sources.lake import Lake, list_partitions as listing_rows, listing_days, sql_scan
 from homelake.sources.paged_search import SearchRead, read_searches, recorded_answers
 from homelake.sources.tables import read_table
-from homelake.session import new_work_path
+from homelake.session import new_work_path, stored
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +154,17 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_changes(_raw(spark, tables_dir))
 
 
+def listing_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that are new, kept, returned or gone in each snapshot, per place."""
+    raw = _raw(spark, tables_dir)
+    return market_turnover(raw, snapshot_neighbours(raw))
+
+
+def homes_against_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each home for sale with the median price per square foot of similar homes."""
+    return peer_price_check(_raw(spark, tables_dir))
+
+
 # -- metrics ------------------------------------------------------------------
 
 
@@ -160,14 +173,20 @@ def market_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_metrics(staged_history(spark, tables_dir))
 
 
+def _metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged history, cut to what the metrics need; raw is de-duplicated
+    once however often it is read."""
+    return plan_staging(_raw(spark, tables_dir), columns=METRIC_SOURCES).rows
+
+
 def market_metrics_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics with exact lower medians."""
-    return market_metrics(staged_history(spark, tables_dir), exact=True)
+    return market_metrics(_metric_rows(spark, tables_dir), exact=True)
 
 
 def market_metrics_unit_aware(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact daily metrics whose lot size respects the recorded unit."""
-    plan = plan_staging(_raw(spark, tables_dir), extra=("lotareaunit",))
+    plan = plan_staging(_raw(spark, tables_dir), extra=("lotareaunit",), columns=(*METRIC_SOURCES, "lotareaunit"))
     return market_metrics(plan.rows, exact=True, lot_by_unit=True)
 
 
@@ -209,19 +228,22 @@ def listings_in_search_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overview and trends requests answered with exact daily metrics rows."""
-    metrics = market_metrics_exact(spark, tables_dir)
+    metrics = stored(market_metrics_exact(spark, tables_dir), "metrics")
     requests = read_table(spark, tables_dir, "dashboard_requests")
     return slice_rows(metrics, requests, ("overview", "trends"))
 
 
+def dashboard_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trends requests answered with a weekly series of exact metrics."""
+    requests = read_table(spark, tables_dir, "dashboard_requests")
+    return weekly_series(metric_inputs(_metric_rows(spark, tables_dir)), requests, MEDIAN_COLUMNS)
+
+
 def dashboard_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings-tab requests answered with staged listing rows."""
-    staged = staged_history(spark, tables_dir).select(
-        "zpid", PARTITION_COLUMN, "city", "zip_code", "street_address", "price",
-        "home_status", "listing_date",
-    )
+    columns = ("zpid", PARTITION_COLUMN, "city", "zip_code", "street_address", "price", "home_status", "listing_date")
     requests = read_table(spark, tables_dir, "dashboard_requests")
-    return slice_rows(staged, requests, ("listings",))
+    return slice_rows(plan_staging(_raw(spark, tables_dir), columns=columns).rows, requests, ("listings",))
 
 
 def workflow_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +251,11 @@ def workflow_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_failures(read_table(spark, tables_dir, "run_events"))
 
 
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each refresh run ended, when it ran, and which of its jobs failed."""
+    return refresh_run_report(read_table(spark, tables_dir, "run_events"))
+
+
 # -- catalog -------------------------------------------------------------------
 
 
