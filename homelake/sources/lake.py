@@ -165,8 +165,17 @@ class Lake:
 
     def _qualified(self, path: str) -> str:
         """``path`` in full, as its file system spells it."""
+        files, full = self._files(path)
+        return files.makeQualified(full).toString()
+
+    def _has(self, path: str) -> bool:
+        files, full = self._files(path)
+        return files.exists(full)
+
+    def _files(self, path: str) -> tuple:
+        """The file system that holds ``path``, and the path as it takes it."""
         full = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return full.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(full).toString()
+        return full.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), full
 
     def check_schema(self, layer: str, schema: T.StructType) -> list[T.StructField]:
         """New columns ``schema`` would add to the stored table.
@@ -255,8 +264,10 @@ class Lake:
     def adopt_written_days(self, layer: str) -> list[dt.date]:
         """Register the days that a run wrote and recorded but, having stopped,
         did not register.  Returns them; they need not be computed again."""
-        self._log(layer, [])  # so that there is a log to read
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/{layer}")
+        path = f"{self.root}/_commits/{layer}"
+        if not self._has(path):
+            return []
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
         ended = log.filter("as_of_date IS NULL").select("run")
         open_days = log.filter("as_of_date IS NOT NULL").join(ended, "run", "left_anti").collect()
         missing = set(_days_literal(r[PARTITION_COLUMN] for r in open_days)) - set(self.days(layer))
