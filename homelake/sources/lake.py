@@ -233,7 +233,8 @@ class Lake:
         seen = Observation()
         rows = df.observe(seen, F.collect_set(PARTITION_COLUMN).alias("days"))
         overwrite_partitions(rows, self.path(layer), None if wanted is None else len(wanted))
-        written = _days_literal(seen.get.get("days") or [])
+        # Nothing is observed in a plan that Spark found to be empty.
+        written = _days_literal(seen.get["days"] if seen._jo.getRow().length() else [])
         run = self._commit(layer, written)
         days = written if wanted is None else wanted
         self.register(layer, df.schema, days)

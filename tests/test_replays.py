@@ -68,7 +68,7 @@ def test_new_fields_become_columns(spark):
     lake = new_lake(spark)
     listing = {"zpid": 1, "heatPump": True, "sold by-owner": "yes", "tour": {"rooms": 3}}
     row = layers.raw_layer(lake, pages(spark, 1, [listing])).first()
-    assert (row["heatpump"], row["sold by-owner"], json.loads(row["tour"])) == ("true", "yes", {"rooms": 3})
+    assert (row["heatpump"], row["sold_by_owner"], row["tour_rooms"]) == ("true", "yes", "3")
 
 
 def test_lake_root_with_a_scheme_takes_several_writes(spark):
