@@ -38,10 +38,10 @@ class Rule:
 
     @property
     def pattern(self) -> str:
-        """Matches host and path, joined by a line feed."""
-        host = rf"(?:[^\n]*\.)?{re.escape(self.host)}" if self.host else r"[^\n]*"
-        seen = rf"(?=(?s:.*){self.contains})" if self.contains else ""
-        return rf"^{seen}{host}\n{re.escape(self.path)}"
+        """Matches host and path, joined by ``#``, which neither can hold."""
+        host = rf"(?:[^#]*\.)?{re.escape(self.host)}" if self.host else "[^#]*"
+        seen = rf"(?=(?s:.*)(?i:{self.contains}))" if self.contains else ""
+        return rf"^{seen}{host}#{re.escape(self.path)}"
 
     @property
     def tokens(self) -> list[str]:
@@ -59,11 +59,17 @@ SITE_RULES = [
     Rule("allow", "org", "/fr/"),
 ]
 
-#: Kinds of site that hold no usable text, for URLs that no site rule fits.
-JUNK_RULES = [
-    Rule("block", contains=rf"\b{'[^a-z0-9]+'.join(words)}\b", words=words)
-    for words in [("spam",), ("casino",), ("pills",), ("porn",), ("xxx",), ("viagra",), ("betting",), ("torrent",), ("warez",)]
-]
+#: Words of sites that hold no usable text, by kind.
+JUNK_WORDS = {
+    "gambling": ["bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "poker"],
+    "advertising": ["ads", "adserver", "adservers", "clickbait", "popunder", "spam"],
+    "adult": ["escorts", "porn", "porno", "xxx"],
+    "drugs": ["cialis", "pills", "viagra"],
+    "piracy and malware": ["keygen", "malware", "torrent", "torrents", "warez"],
+}
+
+#: Rules for URLs that no site rule fits.
+JUNK_RULES = [Rule("block", contains=f"(?<![a-z0-9]){word}(?![a-z0-9])", words=(word,)) for words in JUNK_WORDS.values() for word in words]
 
 
 def url_host(url: Column) -> Column:
@@ -110,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: list[Rule], id_co
     )
     # As long as the caller's list of rules, however many pages there are.
     index = F.broadcast(table.drop("tokens").join(rarest, "rule_no"))
-    fits = words.join(index, "token").filter(F.expr("rlike(concat(host, '\\n', path), pattern)"))
+    fits = words.join(index, "token").filter(F.expr("rlike(concat(host, '#', path), pattern)"))
     order = F.struct(-F.length("rule"), -F.col("host_length"), F.col("rule"), F.col("rule_no"))
     judged = fits.groupBy("host", "path").agg(
         F.min_by(F.struct("rule", "verdict"), F.when(F.col("named"), order)).alias("site"),

@@ -197,6 +197,17 @@ def test_url_rules(spark):
     assert [tuple(r)[1:] for r in judge_urls(table, SITE_RULES, JUNK_RULES).orderBy("page_id").collect()] == list(urls.values())
 
 
+def test_odd_hosts_and_words_in_any_case(spark):
+    """Made-up URLs: a host with a line feed, words of junk sites and words that hold them."""
+    want = {
+        "http://a\nb.net/x": ("net/", "block"), "http://bnet/x": (None, "allow"), "http://A.Example.net/en/y#/de/": ("example.net/en/", "allow"),
+        "http://x.io/my_Casino/": (None, "block"), "http://free-bets.com": (None, "block"), "http://alphabets.com/ADSORB/": (None, "allow"), "no url": (None, "allow"),
+    }
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate(want)], "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, SITE_RULES, JUNK_RULES).collect()}
+    assert [found[i] for i in range(len(want))] == list(want.values())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     definition = tokenizer_definition("word_bpe_49k.json")
