@@ -208,6 +208,11 @@ def test_odd_hosts_and_words_in_any_case(spark):
     assert [found[i] for i in range(len(want))] == list(want.values())
 
 
+def test_line_dedup_keeps_columns_named_like_its_own(spark):
+    table = spark.createDataFrame([(1, "one line here", 7, 8), (2, "one line here", 9, 8)], "doc_id long, text string, mask int, mark int")
+    assert [tuple(r) for r in sorted(drop_repeated_lines(table).collect())] == [(1, "one line here", 7, 8, 0), (2, "", 9, 8, 1)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     definition = tokenizer_definition("word_bpe_49k.json")
