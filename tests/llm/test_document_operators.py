@@ -208,6 +208,35 @@ def test_odd_hosts_and_words_in_any_case(spark):
     assert [found[i] for i in range(len(want))] == list(want.values())
 
 
+def test_lines_differing_in_a_day_name_are_one(spark):
+    text = "The committee meets on {} morning at nine in the small hall beside the old library."
+    table = spark.createDataFrame([(1, text.format("Tuesday")), (2, text.format("Thursday"))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == {1: text.format("Tuesday"), 2: ""}
+
+
+def test_line_links_match_a_comparison_of_all_pairs(spark):
+    """Made-up lines of 60 to 900 characters, each beside an altered copy."""
+    rng = random.Random(3)
+    lines = []
+    for i in range(200):
+        line = " ".join(words(1000 + i, rng.randint(10, 130)))
+        copy = list(line)
+        for _ in range(rng.randint(1, max(1, len(line) // 60))):
+            copy[rng.randrange(len(copy))] = rng.choice("etaoin")
+        lines += [line, "".join(copy)]
+
+    def alike(x, y):
+        width = 12 if min(len(x), len(y)) > 200 else 5
+        a, b = ({s[i : i + width] for i in range(len(s) - width + 1)} for s in (x, y))
+        return 100 * min(len(x), len(y)) >= 80 * max(len(x), len(y)) and 100 * len(a & b) >= 80 * len(a | b)
+
+    expected = {j for j in range(len(lines)) if any(alike(lines[i], lines[j]) for i in range(j))}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id for r in drop_repeated_lines(table).collect() if r.lines_dropped}
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected) > 50
+
+
 def test_line_dedup_keeps_columns_named_like_its_own(spark):
     table = spark.createDataFrame([(1, "one line here", 7, 8), (2, "one line here", 9, 8)], "doc_id long, text string, mask int, mark int")
     assert [tuple(r) for r in sorted(drop_repeated_lines(table).collect())] == [(1, "one line here", 7, 8, 0), (2, "", 9, 8, 1)]
