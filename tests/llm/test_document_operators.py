@@ -9,12 +9,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homelake.llm import exact_dedup
 from homelake.llm.chunk_encoding import encode_documents
-from homelake.llm.line_dedup import drop_repeated_lines
+from homelake.llm.line_dedup import drop_repeated_lines, few_differ, shingle_bitmaps, similar
 from homelake.llm.ngram_join import near_duplicates
 from homelake.llm.packing import pack_documents, plan_sequences
 from homelake.llm.personal_data import replace_personal_data
@@ -247,3 +250,15 @@ def test_empty_tables(spark):
     definition = tokenizer_definition("word_bpe_49k.json")
     for result in (exact_dedup.exact_duplicates(none), remove_repeated_passages(none), near_duplicates(none), drop_repeated_lines(none), replace_personal_data(none, "k"), pack_documents(none, definition), encode_documents(none, definition)):
         assert result.count() == 0
+
+
+def test_shingle_bitmaps_rule_out_lines_that_are_merely_alike(spark):
+    """Made-up lines that replace every tenth, or one, of their sixty words."""
+    line = words(77, 60)
+    other = words(78, 60)
+    alike = [" ".join(other[i] if i % 10 == 0 else word for i, word in enumerate(line)), " ".join([other[0], *line[1:]])]
+    lines = pa.array([" ".join(line), *alike])
+    table = spark.createDataFrame([(i, len(text.as_py()), bits.as_py()) for i, (text, bits) in enumerate(zip(lines, shingle_bitmaps(lines)))], "i int, n int, bitmap array<long>")
+    pairs = table.alias("x").join(table.alias("y"), F.expr("x.i = 0 and y.i > 0")).select("y.i", few_differ(80).alias("may"))
+    assert {r.i: r.may for r in pairs.collect()} == {1: False, 2: True}
+    assert similar(lines.take(pa.array([0, 0])), lines.slice(1), 80).tolist() == [False, True]
