@@ -10,7 +10,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
