@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from homelake.llm import exact_dedup
+from homelake.llm import exact_dedup, line_dedup
 from homelake.llm.chunk_encoding import encode_documents
+from homelake.llm.common import keep
 from homelake.llm.line_dedup import drop_repeated_lines, few_differ, shingle_bitmaps, similar
 from homelake.llm.ngram_join import near_duplicates
 from homelake.llm.packing import pack_documents, plan_sequences
@@ -261,3 +262,25 @@ def test_shingle_bitmaps_rule_out_lines_that_are_merely_alike(spark):
     pairs = table.alias("x").join(table.alias("y"), F.expr("x.i = 0 and y.i > 0")).select("y.i", few_differ(80).alias("may"))
     assert {r.i: r.may for r in pairs.collect()} == {1: False, 2: True}
     assert similar(lines.take(pa.array([0, 0])), lines.slice(1), 80).tolist() == [False, True]
+
+
+def test_altered_copies_are_joined_through_the_text_they_come_from(spark, monkeypatch):
+    """Made-up copies that each replace two words: like the first text, but not like each other."""
+    text = words(90, 40)
+    lines = [" ".join(text)]
+    for i in range(60):
+        copy = list(text)
+        copy[i % 20], copy[20 + i * 7 % 20] = f"x{i}", f"y{i}"
+        lines.append(" ".join(copy))
+    later = {}
+
+    def counted(df, name):
+        kept = keep(df, name)
+        if name in ("closest-pairs", "crossing-pairs"):
+            later[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(line_dedup, "keep", counted)
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert sum(r.lines_dropped for r in drop_repeated_lines(table).collect()) >= 57
+    assert sum(later.values()) <= 6
