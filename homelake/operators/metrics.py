@@ -13,8 +13,10 @@ Two ways to take the medians:
   costs no more memory than a small one.  The returned value's rank is within
   ``ceil(n / accuracy)`` of the lower median's rank ``ceil(n / 2)``.
 * ``exact`` returns the value at rank ``ceil(n / 2)``.  It runs the sketch
-  first with a narrow band around the middle, then a second pass counts the
-  values below the band and gathers only the values strictly inside it.  The
+  first, which still holds every value of a group that is small beside its
+  accuracy and so gives the exact median.  For larger groups it gives a narrow
+  band around the middle; a second pass counts the values below the band and
+  gathers only the values strictly inside it.  The
   band holds about ``8 n / accuracy`` values, so no task ever gathers a whole
   group.
 """
@@ -90,27 +92,31 @@ def lower_medians(
     non-NULL count ``n`` and a sketch bracket ``[lo, hi]`` around the middle.
     The sketch's rank error is at most ``n / accuracy``, so with the bracket at
     quantiles ``0.5 -/+ 3 / accuracy`` the value of rank ``k = ceil(n / 2)``
-    always lies inside it.  Pass 2 (one more aggregate after a join on the
-    group keys): counts of values below ``lo``, equal to ``lo`` and equal to
+    always lies inside it.  Up to ``accuracy / 4`` rows the sketch merges no values,
+    and its middle is the median.  Pass 2, for larger groups only (one more
+    aggregate after a join on the group keys): counts of values below ``lo``, equal to ``lo`` and equal to
     ``hi``, and the sorted values strictly between ``lo`` and ``hi``; the
     median is picked from those by rank.
 
-    ``inputs`` is read twice: store it first where it is costly to compute.
+    ``inputs`` is read again if there are larger groups: store it first where it is
+    costly to compute.
     """
     d = 3.0 / accuracy
-    q = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(min(1.0, 0.5 + d)))
+    q = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(0.5), F.lit(min(1.0, 0.5 + d)))
     stats_aggs = [F.count(F.lit(1)).alias("total_listings")]
     for name, _ in values:
         stats_aggs.append(F.count(name).alias(f"_n_{name}"))
         stats_aggs.append(F.percentile_approx(name, q, accuracy).alias(f"_br_{name}"))
     stats = inputs.groupBy(*keys).agg(*stats_aggs)
     for name, _ in values:
-        stats = stats.withColumn(f"_lo_{name}", F.col(f"_br_{name}")[0]).withColumn(
-            f"_hi_{name}", F.col(f"_br_{name}")[1]
-        ).drop(f"_br_{name}")
+        stats = stats.withColumns({f"_{part}_{name}": F.col(f"_br_{name}")[i] for i, part in enumerate(("lo", "at", "hi"))}).drop(f"_br_{name}")
+    stats = stored(stats, "group-brackets")
+    whole = F.col("total_listings") <= accuracy // 4
+    settled = stats.where(whole).select(*keys, "total_listings", *[F.col(f"_at_{name}").cast(typ).alias(name) for name, typ in values])
 
-    # Stored, so that its size is known when the join is planned.
-    joined = null_safe_join(inputs, stored(stats, "group-brackets"), keys)
+    # Stored, so that its size, mostly nothing, is known when the join is planned.
+    larger = stored(stats.where(~whole).drop(*[f"_at_{name}" for name, _ in values]), "large-groups")
+    joined = null_safe_join(inputs, larger, keys)
 
     band_aggs = [F.first("total_listings").alias("total_listings")]
     for name, _ in values:
@@ -141,7 +147,7 @@ def lower_medians(
             .otherwise(F.col(f"_hi_{name}"))
         )
         out.append(median.cast(typ).alias(name))
-    return banded.select(*out)
+    return settled.unionByName(banded.select(*out))
 
 
 def market_metrics(

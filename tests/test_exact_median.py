@@ -8,7 +8,9 @@ import random
 
 import pytest
 
+from homelake.operators import metrics
 from homelake.operators.metrics import lower_medians
+from homelake.session import stored
 
 
 def brute_lower_median(values):
@@ -38,3 +40,17 @@ def test_lower_median_matches_brute_force(spark, seed, accuracy):
     for k1, k2, v in rows:
         want.setdefault((k1, k2), []).append(v)
     assert got == {k: (len(vs), brute_lower_median(vs)) for k, vs in want.items()}
+
+
+def test_only_large_groups_are_read_again(spark, monkeypatch):
+    rows = [("small", v) for v in range(25)] + [("large", v) for v in range(26)]
+    kept = {}
+
+    def noted(df, name):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(metrics, "stored", noted)
+    found = lower_medians(spark.createDataFrame(rows, "k string, v bigint"), ["k"], [("v", "bigint")], accuracy=100)
+    assert {tuple(r) for r in found.collect()} == {("small", 25, 12), ("large", 26, 12)}
+    assert [r.k for r in kept["large-groups"].collect()] == ["large"]
