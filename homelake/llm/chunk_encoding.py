@@ -25,6 +25,8 @@ from homelake.llm.tokens import gather, piece_encoder, tokenizer_definition, who
 from homelake.sources.tables import read_table
 
 CHUNK_BYTES = 16
+#: Bytes of text encoded at once; working arrays take about forty times as much memory.
+SLICE_BYTES = 2_000_000
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -79,7 +81,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition)
         token_bytes = byte_lengths(encoder.tokenizer)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = whole_texts(batch.column("text"))
             ends = np.frombuffer(texts.buffers()[1], np.int32)[1 : len(texts) + 1]
             size = int(ends[-1])

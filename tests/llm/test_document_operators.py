@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homelake.llm import exact_dedup, line_dedup
-from homelake.llm.chunk_encoding import encode_documents
+from homelake.llm.chunk_encoding import SLICE_BYTES, encode_documents, repaired_bounds
 from homelake.llm.common import keep
 from homelake.llm.line_dedup import drop_repeated_lines, few_differ, shingle_bitmaps, similar
 from homelake.llm.ngram_join import near_duplicates
@@ -107,6 +108,15 @@ def test_encoding_matches_the_library(docs, rows):
         assert found[i].decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_encoding_needs_little_memory_at_once():
+    text = np.frombuffer(b"some words " * (SLICE_BYTES // 11), np.uint8)
+    tracemalloc.start()
+    repaired_bounds(text, np.array([len(text)]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100_000_000
+
+
 def test_packing_places_every_piece_once(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     found = pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), capacity=512).toPandas()
