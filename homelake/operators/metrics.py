@@ -45,8 +45,9 @@ MEDIAN_COLUMNS = [
 ]
 
 
-def metric_inputs(staged: DataFrame, lot_by_unit: bool = False) -> DataFrame:
-    """The group keys plus the four per-row measures the medians are taken of."""
+def metric_inputs(staged: DataFrame, lot_by_unit: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The group keys and the columns in ``keep`` plus the four per-row measures the
+    medians are taken of."""
     lot = (
         lot_acres_by_unit("lot_area_value", "lotareaunit")
         if lot_by_unit
@@ -54,6 +55,7 @@ def metric_inputs(staged: DataFrame, lot_by_unit: bool = False) -> DataFrame:
     )
     return staged.select(
         *METRIC_KEYS,
+        *keep,
         F.col("price").cast("bigint").alias("median_listing_price"),
         days_on_market("as_of_date", "listing_date").alias("median_days_on_market"),
         price_per_sqft("price", "living_area").alias("median_price_per_square_ft"),
@@ -99,7 +101,8 @@ def lower_medians(
     median is picked from those by rank.
 
     ``inputs`` is read again if there are larger groups: store it first where it is
-    costly to compute.
+    costly to compute.  Rows that were dealt by some of the keys do not travel, nor
+    do their sketches, which are larger than the rows.
     """
     d = 3.0 / accuracy
     q = F.array(F.lit(max(0.0, 0.5 - d)), F.lit(0.5), F.lit(min(1.0, 0.5 + d)))
@@ -116,6 +119,8 @@ def lower_medians(
 
     # Stored, so that its size, mostly nothing, is known when the join is planned.
     larger = stored(stats.where(~whole).drop(*[f"_at_{name}" for name, _ in values]), "large-groups")
+    if larger.isEmpty():
+        return settled
     joined = null_safe_join(inputs, larger, keys)
 
     band_aggs = [F.first("total_listings").alias("total_listings")]
@@ -155,11 +160,17 @@ def market_metrics(
     exact: bool = False,
     accuracy: int | None = None,
     lot_by_unit: bool = False,
+    dealt_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Curated metrics from staged rows; see the module docstring."""
-    inputs = metric_inputs(staged, lot_by_unit=lot_by_unit)
+    """Curated metrics from staged rows; see the module docstring.
+
+    ``dealt_by`` names columns that the day determines and by which the rows were
+    dealt, for exact medians without another exchange.
+    """
+    inputs = metric_inputs(staged, lot_by_unit=lot_by_unit, keep=dealt_by)
     if exact:
-        return lower_medians(inputs, METRIC_KEYS, MEDIAN_COLUMNS, accuracy or EXACT_ACCURACY)
+        medians = lower_medians(inputs, [*METRIC_KEYS, *dealt_by], MEDIAN_COLUMNS, accuracy or EXACT_ACCURACY)
+        return medians.drop(*dealt_by)
     return _approx_metrics(inputs, accuracy or DEFAULT_ACCURACY)
 
 

@@ -94,7 +94,12 @@ def _cut_into_spans(ranges: DataFrame) -> DataFrame:
 
 
 def expand_over_ranges(
-    rows: DataFrame, ranges: DataFrame, keep_snapshot: str | None = None, dealt: bool = False
+    rows: DataFrame,
+    ranges: DataFrame,
+    keep_snapshot: str | None = None,
+    dealt: bool = False,
+    together: tuple[str, ...] = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """One row per listing row and owned day on or after its listing date.
 
@@ -107,10 +112,15 @@ def expand_over_ranges(
     ``dealt`` rows come out with each day in few tasks, ready to be written by
     day: listings are dealt by spans of days before they are repeated for each
     day, so far fewer rows travel than come out.
+
+    ``together`` names columns to group the rows by, along with the day: rows equal
+    in them and in the day come out in one of ``tasks`` tasks, dealt before they are
+    repeated, too.  The output then keeps ``first_day``, which a day determines, for
+    the grouping: by it Spark sees that the rows need not travel again.
     """
     # Ranges hold at least one day each and share none, so the calendar bounds them.
     cols = rows.columns
-    if dealt:
+    if dealt or together:
         ranges = _cut_into_spans(ranges)
     joined = rows.join(F.broadcast(ranges), F.col("as_of_date") == F.col("owner_snapshot"), "inner")
     # greatest() skips NULLs, so a NULL listing date is excluded explicitly.
@@ -119,12 +129,16 @@ def expand_over_ranges(
     covered = joined.where(keep)
     if dealt:
         covered = covered.hint("rebalance", "first_day")
+    elif together:
+        covered = covered.repartition(tasks, "first_day", *together)
     expanded = covered.withColumn(
         "_day", F.explode(F.sequence(start, F.col("last_day")))
     )
     out = [F.col("_day").alias(c) if c == "as_of_date" else F.col(c) for c in cols]
     if keep_snapshot:
         out.append(F.col("as_of_date").alias(keep_snapshot))
+    if together:
+        out.append(F.col("first_day"))
     return expanded.select(*out)
 
 

@@ -57,6 +57,10 @@ def _expand_days(ranges_rows) -> list[dt.date]:
     return sorted(set(days))
 
 
+#: Listing rows that one task repeats for each day and summarises.
+LISTINGS_PER_TASK = 100_000
+
+
 @dataclass
 class StagingPlan:
     """Staged rows to write and the days they fill (known before writing)."""
@@ -72,6 +76,7 @@ def plan_staging(
     first_day: dt.date | None = None,
     columns: tuple[str, ...] | None = None,
     dealt: bool = False,
+    together: tuple[str, ...] = (),
 ) -> StagingPlan:
     """Stage every snapshot in ``raw``: one row per distinct listing row and
     owned day on or after its listing date, ``as_of_date`` set to that day.
@@ -81,7 +86,8 @@ def plan_staging(
     ``first_day`` optionally bounds the staged history from below.
     ``columns`` cuts the rows to those staged columns and stores them before the
     expansion, for plans that read the history more than once.
-    ``dealt`` rows are ready to be written by day, see ``expand_over_ranges``.
+    ``dealt`` rows are ready to be written by day, and ``together`` (with ``columns``)
+    makes them ready to be grouped, see ``expand_over_ranges``.
     """
     ranges = owned_day_ranges(
         snapshot_day_ownership(date_spine(snapshot_earliest(raw), first_day)), exclude_days
@@ -95,8 +101,12 @@ def plan_staging(
     listings = distinct_listings(raw, extra)
     if columns is not None:
         listings = stored(listings.select(*dict.fromkeys([PARTITION_COLUMN, "listing_date", *columns])), "distinct-listings")
-    rows = expand_over_ranges(listings, ranges, dealt=dealt)
-    return StagingPlan(rows.select(*(columns or (*STAGED_COLUMNS, *extra))), days)
+    tasks = 1
+    if together:
+        tasks = max(spark.sparkContext.defaultParallelism, listings.count() // LISTINGS_PER_TASK + 1)
+    rows = expand_over_ranges(listings, ranges, dealt=dealt, together=together, tasks=tasks)
+    kept = ("first_day",) if together else ()
+    return StagingPlan(rows.select(*(columns or (*STAGED_COLUMNS, *extra)), *kept), days)
 
 
 def staged_rows(raw: DataFrame) -> DataFrame:

@@ -179,15 +179,20 @@ def _metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_staging(_raw(spark, tables_dir), columns=METRIC_SOURCES).rows
 
 
+#: Columns by which, along with the day, listings are dealt before their metrics.
+PLACE = ("city", "zip_code")
+
+
 def market_metrics_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics with exact lower medians."""
-    return market_metrics(_metric_rows(spark, tables_dir), exact=True)
+    plan = plan_staging(_raw(spark, tables_dir), columns=METRIC_SOURCES, together=PLACE)
+    return market_metrics(plan.rows, exact=True, dealt_by=("first_day",))
 
 
 def market_metrics_unit_aware(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact daily metrics whose lot size respects the recorded unit."""
-    plan = plan_staging(_raw(spark, tables_dir), extra=("lotareaunit",), columns=(*METRIC_SOURCES, "lotareaunit"))
-    return market_metrics(plan.rows, exact=True, lot_by_unit=True)
+    plan = plan_staging(_raw(spark, tables_dir), extra=("lotareaunit",), columns=(*METRIC_SOURCES, "lotareaunit"), together=PLACE)
+    return market_metrics(plan.rows, exact=True, lot_by_unit=True, dealt_by=("first_day",))
 
 
 def listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

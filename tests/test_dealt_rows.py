@@ -25,3 +25,17 @@ def test_listings_travel_before_they_are_repeated_for_each_day(spark):
     assert len(found) == 2 * (15 + 13) + 12 + 7
     plan = dealt._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.index("Generate explode(sequence(") < plan.index("RebalancePartitions")
+
+
+def test_rows_dealt_by_place_are_grouped_where_they_are(spark):
+    rows = spark.createDataFrame(
+        [(i, D(2025, 1, 31), D(2025, 1, 1 + i % 30), None if i % 5 == 0 else f"c{i % 5}") for i in range(60)],
+        "zpid long, as_of_date date, listing_date date, city string",
+    )
+    ranges = spark.createDataFrame([(D(2025, 1, 31), D(2025, 1, 3), D(2025, 1, 31))], "owner_snapshot date, first_day date, last_day date")
+    dealt = expand_over_ranges(rows, ranges, together=("city",), tasks=4)
+    grouped = dealt.groupBy("as_of_date", "city", "first_day").count()
+    whole = expand_over_ranges(rows, ranges).groupBy("as_of_date", "city").count()
+    assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    key = lambda r: (r.as_of_date, r.city or "", r["count"])
+    assert sorted(map(key, grouped.collect())) == sorted(map(key, whole.collect()))
