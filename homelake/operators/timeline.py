@@ -14,7 +14,7 @@ so a snapshot holding a large share of all rows does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelake.functions.dates import listing_date
@@ -93,6 +93,43 @@ def _cut_into_spans(ranges: DataFrame) -> DataFrame:
     )
 
 
+#: Distinct listing rows of one span that one task writes, and those that it writes in all.
+ROWS_PER_PIECE = 50_000
+ROWS_PER_TASK = 100_000
+
+
+def _covered(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``rows`` with each range of their snapshot that they are listed in."""
+    # Ranges hold at least one day each and share none, so the calendar bounds them.
+    joined = rows.join(F.broadcast(ranges), F.col("as_of_date") == F.col("owner_snapshot"), "inner")
+    # greatest() skips NULLs, so a NULL listing date is excluded explicitly.
+    start = F.greatest(F.col("first_day"), F.col("listing_date"))
+    return joined.where(F.col("listing_date").isNotNull() & (start <= F.col("last_day")))
+
+
+def _covered_days() -> Column:
+    return F.explode(F.sequence(F.greatest(F.col("first_day"), F.col("listing_date")), F.col("last_day")))
+
+
+def expand_distinct_rows(rows: DataFrame, ranges: DataFrame, key: str = "zpid") -> DataFrame:
+    """``expand_over_ranges`` of the distinct ``rows``, ready to be written by day.
+
+    Rows travel once: dealt by spans of days, and by ``key`` where a span has many
+    rows, equal rows meet in one task, which drops repeats and then repeats the
+    others for each day.  The spans are counted first, so that a task has few enough
+    rows to sort them by day in memory.
+    """
+    spans = _cut_into_spans(ranges)
+    sizes = _covered(rows.select("as_of_date", "listing_date"), spans).groupBy(spans.columns).count().collect()
+    spark = rows.sparkSession
+    spans = spark.createDataFrame([(*r[:3], r[3] // ROWS_PER_PIECE + 1) for r in sizes], f"{', '.join(f'{c} date' for c in spans.columns)}, pieces long")
+    tasks = max(spark.sparkContext.defaultParallelism, sum(r[3] for r in sizes) // ROWS_PER_TASK + 1)
+    dealt = _covered(rows, spans).withColumn("_piece", F.pmod(F.xxhash64(key), F.col("pieces")))
+    once = dealt.repartition(tasks, "first_day", "_piece").distinct()
+    expanded = once.withColumn("_day", _covered_days())
+    return expanded.select(*[F.col("_day").alias(c) if c == "as_of_date" else F.col(c) for c in rows.columns])
+
+
 def expand_over_ranges(
     rows: DataFrame,
     ranges: DataFrame,
@@ -118,22 +155,15 @@ def expand_over_ranges(
     repeated, too.  The output then keeps ``first_day``, which a day determines, for
     the grouping: by it Spark sees that the rows need not travel again.
     """
-    # Ranges hold at least one day each and share none, so the calendar bounds them.
     cols = rows.columns
     if dealt or together:
         ranges = _cut_into_spans(ranges)
-    joined = rows.join(F.broadcast(ranges), F.col("as_of_date") == F.col("owner_snapshot"), "inner")
-    # greatest() skips NULLs, so a NULL listing date is excluded explicitly.
-    start = F.greatest(F.col("first_day"), F.col("listing_date"))
-    keep = F.col("listing_date").isNotNull() & (start <= F.col("last_day"))
-    covered = joined.where(keep)
+    covered = _covered(rows, ranges)
     if dealt:
         covered = covered.hint("rebalance", "first_day")
     elif together:
         covered = covered.repartition(tasks, "first_day", *together)
-    expanded = covered.withColumn(
-        "_day", F.explode(F.sequence(start, F.col("last_day")))
-    )
+    expanded = covered.withColumn("_day", _covered_days())
     out = [F.col("_day").alias(c) if c == "as_of_date" else F.col(c) for c in cols]
     if keep_snapshot:
         out.append(F.col("as_of_date").alias(keep_snapshot))

@@ -18,6 +18,7 @@ from homelake.operators.progress import days_of, partition_filter
 from homelake.operators.timeline import (
     date_spine,
     earliest_listing_date,
+    expand_distinct_rows,
     expand_over_ranges,
     owned_day_ranges,
     snapshot_day_ownership,
@@ -86,8 +87,9 @@ def plan_staging(
     ``first_day`` optionally bounds the staged history from below.
     ``columns`` cuts the rows to those staged columns and stores them before the
     expansion, for plans that read the history more than once.
-    ``dealt`` rows are ready to be written by day, and ``together`` (with ``columns``)
-    makes them ready to be grouped, see ``expand_over_ranges``.
+    ``dealt`` rows are ready to be written by day, see ``expand_distinct_rows``, and
+    ``together`` (with ``columns``) makes them ready to be grouped, see
+    ``expand_over_ranges``.
     """
     ranges = owned_day_ranges(
         snapshot_day_ownership(date_spine(snapshot_earliest(raw), first_day)), exclude_days
@@ -98,13 +100,16 @@ def plan_staging(
     local_rows = ranges.collect()
     ranges = spark.createDataFrame(local_rows, schema=ranges.schema)
     days = _expand_days(local_rows)
+    if dealt:
+        rows = expand_distinct_rows(with_listing_date(conform_columns(raw, extra)), ranges)
+        return StagingPlan(rows.select(*(columns or (*STAGED_COLUMNS, *extra))), days)
     listings = distinct_listings(raw, extra)
     if columns is not None:
         listings = stored(listings.select(*dict.fromkeys([PARTITION_COLUMN, "listing_date", *columns])), "distinct-listings")
     tasks = 1
     if together:
         tasks = max(spark.sparkContext.defaultParallelism, listings.count() // LISTINGS_PER_TASK + 1)
-    rows = expand_over_ranges(listings, ranges, dealt=dealt, together=together, tasks=tasks)
+    rows = expand_over_ranges(listings, ranges, together=together, tasks=tasks)
     kept = ("first_day",) if together else ()
     return StagingPlan(rows.select(*(columns or (*STAGED_COLUMNS, *extra)), *kept), days)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from homelake.operators.timeline import expand_over_ranges
+from homelake.operators import timeline
+from homelake.operators.timeline import expand_distinct_rows, expand_over_ranges
 
 D = dt.date
 
@@ -39,3 +40,15 @@ def test_rows_dealt_by_place_are_grouped_where_they_are(spark):
     assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     key = lambda r: (r.as_of_date, r.city or "", r["count"])
     assert sorted(map(key, grouped.collect())) == sorted(map(key, whole.collect()))
+
+
+def test_distinct_rows_travel_once(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_PIECE", 10)
+    rows = spark.createDataFrame(
+        [(i % 50, D(2025, 1, 31), D(2025, 1, 1 + i % 25), None if i % 5 == 0 else "a") for i in range(100)] + [(1, D(2025, 1, 31), None, "a")],
+        "zpid long, as_of_date date, listing_date date, city string",
+    )
+    ranges = spark.createDataFrame([(D(2025, 1, 31), D(2025, 1, 3), D(2025, 1, 31))], "owner_snapshot date, first_day date, last_day date")
+    dealt = expand_distinct_rows(rows, ranges)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(dealt.collect(), key=str) == sorted(expand_over_ranges(rows.distinct(), ranges).collect(), key=str)
